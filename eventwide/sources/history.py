@@ -16,6 +16,10 @@ from eventwide.functions.columns import has_instance, try_cast
 from eventwide.operators.events import c, dedupe_columns, tag_source
 
 
+# What the CSV parser reports for an unquoted empty field once "" no longer means NULL.
+NULL_MARK = "\u0000"
+
+
 def join_history(processes: DataFrame, variables: DataFrame) -> DataFrame:
     """Process rows inner-joined to variable rows on the instance id, as the export holds them.
 
@@ -45,7 +49,9 @@ def read_history_csv(spark: SparkSession, path: str, delimiter: str = ";",
     """
     reader = (spark.read.option("header", True).option("sep", delimiter)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("multiLine", multi_line))
+              .option("escape", '"').option("multiLine", multi_line)
+              # An unquoted empty field is NULL; a quoted empty one ("") stays empty text.
+              .option("nullValue", NULL_MARK).option("emptyValue", ""))
     raw = reader.csv(path)
     header = _header(spark, path, delimiter)
     df = dedupe_columns(raw, header)
