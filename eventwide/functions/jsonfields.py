@@ -25,14 +25,15 @@ def json_fields(value) -> Column:
     v = col(value).cast("string")
     as_variant = F.try_variant_get(F.try_parse_json(v), "$", "map<string,variant>")
     as_text = F.from_json(v, "map<string,string>")
-    return F.transform(
-        F.map_keys(as_variant),
-        lambda k: F.struct(
-            k.alias("key"),
-            _is_scalar(F.element_at(as_variant, k)).alias("scalar"),
-            F.when(_is_scalar(F.element_at(as_variant, k)), F.element_at(as_text, k)).alias("text"),
-        ),
-    )
+    # Both maps are evaluated once and walked together; referring to them from
+    # inside a per-key lambda would parse the text again for every key.
+    fields = F.map_zip_with(as_variant, as_text, lambda k, kind, text: F.struct(
+        k.alias("key"),
+        _is_scalar(kind).alias("scalar"),
+        F.when(_is_scalar(kind), text).alias("text"),
+    ))
+    # Only text that can open an object is parsed at all; most values are not JSON.
+    return F.when(F.ltrim(v).startswith("{"), F.map_values(fields))
 
 
 def _is_scalar(v: Column) -> Column:

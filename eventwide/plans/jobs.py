@@ -27,6 +27,7 @@ from eventwide.operators import events as E
 from eventwide.operators import features as X
 from eventwide.operators import variables as V
 from eventwide.operators.events import c
+from eventwide.functions.jsonfields import json_fields
 from eventwide.operators.history import cut_at_activity, fill_activity_history
 from eventwide.plans.spec import Spec
 from eventwide.sources.history import read_history_csv
@@ -54,40 +55,61 @@ def attribute_columns(events: DataFrame, level: str = "process") -> list[str]:
     return [n for n in events.columns if n not in skip]
 
 
-def discover_variables(latest: DataFrame, limit: int) -> list[str]:
-    """Sorted distinct variable names of the reduced latest rows, capped at ``limit``."""
-    rows = latest.select(S.NAME).distinct().orderBy(S.NAME).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} variables; exclude some or raise the limit")
-    return [r[0] for r in rows]
+def discover_variables(latest: DataFrame, limit: int,
+                       json_keys: bool = True) -> tuple[list[str], list[tuple[str, str]]]:
+    """Sorted variable names, and their JSON keys, from the reduced latest rows in one pass.
 
+    Only this schema-sized result reaches the driver; each list is capped
+    at ``limit`` and too many names raise instead of widening without bound.
+    """
+    if json_keys:
+        fields = F.explode_outer(F.filter(json_fields(F.col("value")), lambda f: f["scalar"]))
+        pairs = latest.select(S.NAME, fields.alias("f")).select(S.NAME, F.col("f.key").alias("k"))
+    else:
+        pairs = latest.select(S.NAME, F.lit(None).cast("string").alias("k"))
+    rows = pairs.distinct().orderBy(S.NAME, "k").limit(2 * limit + 1).collect()
+    names = sorted({r[0] for r in rows})
+    keys = [(r[0], r[1]) for r in rows if r[1] is not None]
+    if len(names) > limit or len(keys) > limit:
+        raise ValueError(f"more than {limit} variables or JSON keys; exclude some or raise the limit")
+    return names, keys
+
+
+def _order(df: DataFrame) -> list[Column]:
+    out = [as_number(S.START)] if S.START in df.columns else []
+    if S.SEQUENCE in df.columns:
+        out.append(as_number(S.SEQUENCE))
+    return out
 
-def _attribute_aggs(ev: DataFrame, attrs: Sequence[str], life: Column) -> list[Column]:
-    """First non-empty attribute values from lifecycle rows, or from any row of an instance without one."""
-    order = [as_number(S.START)] if S.START in ev.columns else []
-    if S.SEQUENCE in ev.columns:
-        order.append(as_number(S.SEQUENCE))
-    aggs = [F.max(F.when(life, F.lit(1)).otherwise(F.lit(0))).alias("_has_life")]
-    for a in attrs:
-        aggs.append(first_non_empty(F.when(life, c(a)), *order).alias(f"_l_{a}"))
-        aggs.append(first_non_empty(c(a), *order).alias(f"_a_{a}"))
-    return aggs
 
+def attributes_of(rows: DataFrame, keys: Sequence[str], attrs: Sequence[str],
+                  fallback: Column | None = None) -> DataFrame:
+    """Per key, the first non-empty value of each attribute (start time, sequence, value order).
 
-def _attribute_cols(attrs: Sequence[str]) -> list[Column]:
-    return [F.when(F.col("_has_life") == 1, F.col(f"_l_{a}")).otherwise(F.col(f"_a_{a}")).alias(a)
-            for a in attrs]
+    With ``fallback`` (a condition marking lifecycle rows), keys that have
+    lifecycle rows take attributes from those only, and others from all
+    their rows.
+    """
+    order = _order(rows)
+    if fallback is None:
+        return rows.groupBy(*keys).agg(*[first_non_empty(c(a), *order).alias(a) for a in attrs])
+    aggs = [F.max(F.when(fallback, F.lit(1)).otherwise(F.lit(0))).alias("_has_life")]
+    for a in attrs:
+        aggs.append(first_non_empty(F.when(fallback, c(a)), *order).alias(f"_l_{a}"))
+        aggs.append(first_non_empty(c(a), *order).alias(f"_a_{a}"))
+    g = rows.groupBy(*keys).agg(*aggs)
+    return g.select(*keys, *[F.when(F.col("_has_life") == 1, F.col(f"_l_{a}"))
+                             .otherwise(F.col(f"_a_{a}")).alias(a) for a in attrs])
 
 
-def _variable_entries(rows: DataFrame, with_rev: bool) -> Column:
+def _variable_entries(with_rev: bool) -> Column:
     entry = F.struct(F.col("value").alias("v"), F.col("rev").alias("r")) if with_rev else \
         F.struct(F.col("value").alias("v"))
     return F.map_from_entries(F.collect_list(F.when(F.col(S.NAME).isNotNull(), F.struct(F.col(S.NAME), entry))))
 
 
-def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], json_scope: Sequence[str]) -> DataFrame:
+def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], keys: Sequence[tuple[str, str]]) -> DataFrame:
     """JSON fields, disabled-variable columns, hashing, casting and safe names."""
-    keys = list(spec.json_keys) if spec.json_keys is not None else X.discover_json_keys(wide, json_scope)
     wide = X.flatten_json(wide, keys)
     wide = E.drop_variable_columns(wide, spec.excluded_variables)
     hashed = [n for n in spec.hashed_columns if n in wide.columns]
@@ -104,90 +126,94 @@ def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], json_scope: S
     return E.sanitize_columns(wide)
 
 
+def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[list[str], list[tuple[str, str]]]:
+    names, keys = discover_variables(latest, spec.max_variables, json_keys=spec.json_keys is None)
+    if spec.json_keys is not None:
+        keys = list(spec.json_keys)
+    return names, keys
+
+
 def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attributes: bool = False) -> DataFrame:
     """Event log → one row per process instance: state, duration, attributes and variables.
 
-    ``every_row_has_attributes`` is for logs such as a history export,
-    where each variable row also carries its process columns and there are
-    no lifecycle rows to take attributes from.
-
     Each variable gives a column with its latest non-empty value and, with
     ``spec.revisions``, ``<var>_rev`` holding the revision of its newest
     update (0 when absent).  JSON variables add ``<var>_<key>`` columns.
     Hashing and typing follow the spec; names are made safe for writing.
+
+    ``every_row_has_attributes`` is for logs such as a history export,
+    where each variable row also carries its process columns and there are
+    no lifecycle rows to take attributes from.
+
+    Plan: the latest values (one partial/final aggregate) and the lifecycle
+    rows meet in one ``groupBy`` per instance for state, duration and the
+    variable map; attributes are aggregated separately over lifecycle rows
+    only (few per instance) and joined back on the instance.
     """
     ev = prepare_events(events, spec)
     attrs = attribute_columns(ev)
     latest = V.latest_process_variables(ev)
-    names = discover_variables(latest, spec.max_variables)
+    names, keys = _names_and_keys(latest, spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.STATE, S.DURATION] + names
                          + ([f"{n}_rev" for n in names] if spec.revisions else []))
 
-    # Lifecycle rows are process events, or rows without a variable name for sources without state.
-    life = F.col(S.NAME).isNull() if spec.stateless else (F.col(S.SOURCE) == S.PROCESS_INSTANCE)
-    # Besides lifecycle rows, any row saying COMPLETED takes part in the state.
+    inst = has_instance()
+    process_row = F.col(S.SOURCE) == S.PROCESS_INSTANCE
+    # State and duration: lifecycle rows, plus any row that says COMPLETED.
+    rows = ev.where(inst & (process_row | (F.col(S.STATE) == "COMPLETED"))).select(
+        S.INSTANCE, S.STATE, F.when(process_row, c(S.DURATION)).alias(S.DURATION),
+        F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast("bigint").alias("rev"))
+    compact = rows.unionByName(latest.select(S.INSTANCE, S.NAME, "value", "rev"), allowMissingColumns=True)
+    state = F.lit("ACTIVE") if spec.stateless else process_state()
+    grouped = compact.groupBy(S.INSTANCE).agg(
+        state.alias(S.STATE),
+        F.max(as_number(S.DURATION)).cast("bigint").alias(S.DURATION),
+        _variable_entries(spec.revisions).alias(VARS))
+
     if every_row_has_attributes:
-        rows = ev.where(has_instance())
-    else:
-        rows = ev.where(has_instance() & ((F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.NAME).isNull()
-                                           | (F.col(S.STATE) == "COMPLETED")))
-    rows = rows.select(S.INSTANCE, S.STATE,
-                       *[c(n) for n in (S.DURATION, S.START, S.SEQUENCE) if n in ev.columns and n not in attrs],
-                       *[c(a) for a in attrs],
-                       F.lit(None).cast("string").alias(S.NAME),
-                       F.lit(None).cast("string").alias("value"), F.lit(None).cast("bigint").alias("rev"),
-                       F.coalesce(life, F.lit(False)).alias("_life_row"))
-    var_rows = latest.select(S.INSTANCE, S.NAME, "value", "rev", F.lit(False).alias("_life_row"))
-    compact = rows.unionByName(var_rows, allowMissingColumns=True)
-
-    is_life = F.col("_life_row")
-    if spec.stateless:
-        attr_life, state = is_life, F.lit("ACTIVE")
+        attributes = attributes_of(ev.where(inst), [S.INSTANCE], attrs)
+    elif spec.stateless:
+        attributes = attributes_of(ev.where(inst), [S.INSTANCE], attrs, fallback=F.col(S.NAME).isNull())
     else:
-        attr_life, state = is_life & F.col(S.STATE).isNotNull(), process_state()
-    aggs = [state.alias(S.STATE),
-            F.max(F.when(is_life, as_number(S.DURATION))).cast("bigint").alias(S.DURATION),
-            *_attribute_aggs(compact, attrs, attr_life),
-            _variable_entries(compact, spec.revisions).alias(VARS)]
-    grouped = compact.groupBy(S.INSTANCE).agg(*aggs)
-
-    cols = [F.col(S.INSTANCE), F.col(S.STATE), F.col(S.DURATION), *_attribute_cols(attrs)]
+        attributes = attributes_of(ev.where(inst & process_row & F.col(S.STATE).isNotNull()),
+                                   [S.INSTANCE], attrs)
+    joined = grouped.join(attributes, S.INSTANCE, "left")
+
+    cols = [F.col(S.INSTANCE), F.col(S.STATE), F.col(S.DURATION), *[c(a) for a in attrs]]
     for n in names:
         item = F.element_at(F.col(VARS), F.lit(n))
         cols.append(item["v"].alias(n))
         if spec.revisions:
             cols.append(F.coalesce(item["r"], F.lit(0)).cast("bigint").alias(f"{n}_rev"))
-    wide = grouped.select(*cols)
-    return _finish(wide, spec, names, names)
+    return _finish(joined.select(*cols), spec, names, keys)
 
 
 def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_400_000) -> DataFrame:
     """Event log → one row per activity instance with every variable value known by then.
 
-    Variables are reduced to their latest value per activity instance,
-    pivoted in the same aggregate that computes the activity's times,
-    state and attributes, then carried forward through the instance's
-    activities in time order (before JSON flattening, so derived columns
-    agree with their parent).  No revision columns.
+    Variables are reduced to their latest value per activity instance and
+    pivoted in the aggregate that computes the activity's times and state;
+    activity attributes come from activity rows and are joined back.  Values
+    are then carried forward through the instance's activities in time
+    order (before JSON flattening, so derived columns agree with their
+    parent).  No revision columns.
     """
     ev = prepare_events(events, spec)
-    attrs = [a for a in attribute_columns(ev, "activity")]
+    attrs = attribute_columns(ev, "activity")
     latest = V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull())
-    names = discover_variables(latest, spec.max_variables)
+    names, keys = _names_and_keys(latest, spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                          S.ACTIVITY_ID, "activity_type_"] + names)
 
-    act_rows = ev.where(has_instance() & F.col(S.ACTIVITY).isNotNull()
-                        & (F.col(S.SOURCE) != S.PROCESS_INSTANCE))
+    act = has_instance() & F.col(S.ACTIVITY).isNotNull() & (F.col(S.SOURCE) != S.PROCESS_INSTANCE)
+    acts = ev.where(act)
     base = [n for n in (S.STATE, S.START, S.END, S.DURATION, S.ACTIVITY_ID, "activity_type_", S.SEQUENCE)
-            if n in ev.columns and n not in attrs]
-    act_rows = act_rows.select(S.INSTANCE, S.ACTIVITY, *[c(n) for n in base], *[c(a) for a in attrs],
-                               F.lit(None).cast("string").alias(S.NAME),
-                               F.lit(None).cast("string").alias("value"))
-    compact = act_rows.unionByName(latest.select(S.INSTANCE, S.ACTIVITY, S.NAME, "value"),
-                                   allowMissingColumns=True)
+            if n in ev.columns]
+    rows = acts.select(S.INSTANCE, S.ACTIVITY, *[c(n) for n in base],
+                       F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"))
+    compact = rows.unionByName(latest.select(S.INSTANCE, S.ACTIVITY, S.NAME, "value"), allowMissingColumns=True)
     seq = [as_number(S.SEQUENCE)] if S.SEQUENCE in compact.columns else []
-    life = F.col(S.NAME).isNull()
     grouped = compact.groupBy(S.INSTANCE, S.ACTIVITY).agg(
         process_state().alias(S.STATE),
         F.min(as_number(S.START)).cast("bigint").alias(S.START),
@@ -195,15 +221,15 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
         F.max(as_number(S.DURATION)).cast("bigint").alias(S.DURATION),
         first_non_empty(S.ACTIVITY_ID, *seq).alias(S.ACTIVITY_ID),
         first_non_empty("activity_type_", *seq).alias("activity_type_"),
-        *_attribute_aggs(compact, attrs, life & F.col(S.ACTIVITY_ID).isNotNull()),
-        _variable_entries(compact, with_rev=False).alias(VARS))
+        _variable_entries(with_rev=False).alias(VARS))
+    attributes = attributes_of(acts.where(F.col(S.ACTIVITY_ID).isNotNull()), [S.INSTANCE, S.ACTIVITY], attrs)
+    joined = grouped.join(attributes, [S.INSTANCE, S.ACTIVITY], "left")
     cols = [F.col(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                S.ACTIVITY_ID, "activity_type_")]
-    cols += _attribute_cols(attrs)
+    cols += [c(a) for a in attrs]
     cols += [F.element_at(F.col(VARS), F.lit(n))["v"].alias(n) for n in names]
-    wide = grouped.select(*cols)
-    wide = fill_activity_history(wide, names, bucket_ms=bucket_ms)
-    return _finish(wide, spec.with_(revisions=False), names, names)
+    wide = fill_activity_history(joined.select(*cols), names, bucket_ms=bucket_ms)
+    return _finish(wide, spec.with_(revisions=False), names, keys)
 
 
 def csv_process_table(spark: SparkSession, path: str, delimiter: str = ";", spec: Spec = Spec(),
@@ -245,8 +271,7 @@ def prediction_table(rows: DataFrame, spec: Spec = Spec(), json_keys=None) -> Da
     df = E.stringify_columns(df)
     variables = [n for n in df.columns if spec.variable_type(n) is not None]
     keys = list(json_keys) if json_keys is not None else X.discover_json_keys(df, df.columns)
-    s = spec.with_(json_keys=tuple(keys))
-    return _finish(df, s, variables, df.columns)
+    return _finish(df, spec, variables, keys)
 
 
 def prediction_json_keys(rows: DataFrame, spec: Spec = Spec()) -> list[tuple[str, str]]:
