@@ -47,6 +47,12 @@ def prepare_events(events: DataFrame, spec: Spec) -> DataFrame:
     return E.rename_variables(ev, spec.renames)
 
 
+def with_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add any of the named columns the log lacks, as NULL text (for example an export without durations)."""
+    missing = [n for n in names if n not in df.columns]
+    return df.select("*", *[F.lit(None).cast("string").alias(n) for n in missing]) if missing else df
+
+
 def attribute_columns(events: DataFrame, level: str = "process") -> list[str]:
     """Pass-through columns: everything that is not a key, slot or ordering column."""
     skip = set(S.NOT_ATTRIBUTES) | {S.STATE, S.DURATION, S.ACTIVITY}
@@ -150,7 +156,7 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     variable map; attributes are aggregated separately over lifecycle rows
     only (few per instance) and joined back on the instance.
     """
-    ev = prepare_events(events, spec)
+    ev = with_columns(prepare_events(events, spec), (S.STATE, S.DURATION, S.SOURCE, S.START))
     attrs = attribute_columns(ev)
     latest = V.latest_process_variables(ev)
     names, keys = _names_and_keys(latest, spec)
@@ -199,7 +205,8 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     order (before JSON flattening, so derived columns agree with their
     parent).  No revision columns.
     """
-    ev = prepare_events(events, spec)
+    ev = with_columns(prepare_events(events, spec),
+                      (S.STATE, S.DURATION, S.SOURCE, S.START, S.END, S.ACTIVITY_ID, "activity_type_"))
     attrs = attribute_columns(ev, "activity")
     latest = V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull())
     names, keys = _names_and_keys(latest, spec)
