@@ -133,9 +133,14 @@ def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], keys: Sequenc
 
 
 def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[list[str], list[tuple[str, str]]]:
+    """Variable names and JSON keys from the spec, discovering only what it leaves open."""
+    if spec.variable_names is not None and spec.json_keys is not None:
+        return sorted(spec.variable_names), list(spec.json_keys)
     names, keys = discover_variables(latest, spec.max_variables, json_keys=spec.json_keys is None)
     if spec.json_keys is not None:
         keys = list(spec.json_keys)
+    if spec.variable_names is not None:
+        names = sorted(spec.variable_names)
     return names, keys
 
 

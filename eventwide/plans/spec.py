@@ -43,7 +43,9 @@ def normalize_type(name: str | None) -> str:
 class Spec:
     """What a processing job does besides its fixed steps.
 
-    A missing ``use`` flag means the variable or column is kept.
+    A missing ``use`` flag means the variable or column is kept.  Giving
+    both ``variable_names`` and ``json_keys`` makes the spec complete: jobs
+    then skip the discovery pass over the log.
     """
 
     variables: tuple[VariableSetting, ...] = ()
@@ -57,6 +59,7 @@ class Spec:
     stateless: bool = False
     prediction_variables: tuple[str, ...] = ()
     json_keys: tuple[tuple[str, str], ...] | None = None
+    variable_names: tuple[str, ...] | None = None
     max_variables: int = 10_000
     extra: dict = field(default_factory=dict, compare=False)
 

@@ -403,8 +403,9 @@ def stage_snapshots(spark, tables):
 # End-to-end jobs --------------------------------------------------------------------------
 
 def _written(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write a result table as Parquet under a fresh work folder and read it back."""
     target = work_folder(spark, name)
-    path = J.write_result(df, target, mode="overwrite", csv=True)
+    path = J.write_result(df, target, mode="overwrite", csv=False)
     return spark.read.parquet(path)
 
 
@@ -469,8 +470,13 @@ def ingest_messages_batch(spark, tables):
     """Decode all messages, append them to a new event log partitioned by kind, and read it back."""
     msgs = table(spark, tables, "messages")
     target = work_folder(spark, "ingest-batch")
-    K.write_event_log(M.messages_to_event_log(msgs), f"{target}/event_log")
-    M.undecodable_messages(msgs).write.mode("append").parquet(f"{target}/quarantine")
+    # Parsed once, then written twice: the log and the quarantine.
+    decoded = M.decode_messages(msgs).persist()
+    try:
+        K.write_event_log(M.messages_to_event_log(msgs, decoded=decoded), f"{target}/event_log")
+        M.undecodable_messages(msgs, decoded=decoded).write.mode("append").parquet(f"{target}/quarantine")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{target}/event_log").select(*M.event_log_columns())
 
 

@@ -30,6 +30,9 @@ def build_session(master: str | None = None, app: str = "eventwide",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Wide tables are built from thousands of Column calls; recording the
+        # Python call site of each one costs more than the plan itself.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -78,6 +81,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all task slots when it arrives in fewer partitions.
+
+    For CPU-heavy per-row work (JSON parsing) on small inputs, such as a
+    single file.  Large inputs already come in many partitions and are left
+    as they are, so this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in local runs."""
     return path[5:] if path.startswith("file:") else path

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from eventwide import schema as S
 from eventwide.functions.columns import has_instance, is_long, try_cast
 from eventwide.operators.events import normalized_name
+from eventwide.session import spread
 
 RAW = "_raw"
 CORRUPT = "_corrupt"
@@ -51,7 +52,7 @@ def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
     carries it.
     """
     topics = tuple(topics)
-    parsed = messages.withColumn(RAW, _parsed(F.col(value_col), topics))
+    parsed = spread(messages).withColumn(RAW, _parsed(F.col(value_col), topics))
     out = [F.col(n) for n in messages.columns]
     for field in S.all_topic_fields(topics):
         owners = [t for t in topics if field in S.TOPIC_FIELDS[t]]
@@ -81,13 +82,15 @@ def decode_topic_messages(messages: DataFrame) -> DataFrame:
         "state", "activityInstanceId", "eventType")
 
 
-def undecodable_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS) -> DataFrame:
+def undecodable_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
+                         decoded: DataFrame | None = None) -> DataFrame:
     """Quarantine report: messages the ingest leaves out, with the reason.
 
     ``invalid_json`` for text that is not a JSON object; ``blank_instance``
     when ``processInstanceId`` is missing, JSON null, empty or ``null``.
+    ``decoded`` reuses an existing :func:`decode_messages` result.
     """
-    d = decode_messages(messages, topics)
+    d = decoded if decoded is not None else decode_messages(messages, topics)
     reason = (F.when(~F.col("_valid"), F.lit("invalid_json"))
               .when(_blank(F.col("processInstanceId")), F.lit("blank_instance")))
     return (d.select("topic", "msg_offset", reason.alias("reason"))
@@ -102,15 +105,19 @@ def event_log_columns(topics: Iterable[str] = S.TOPICS) -> list[str]:
     return list(names) + [S.SOURCE]
 
 
-def messages_to_event_log(messages: DataFrame, topics: Iterable[str] = S.TOPICS) -> DataFrame:
+def messages_to_event_log(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
+                          decoded: DataFrame | None = None) -> DataFrame:
     """Normalized all-text event log rows from decodable messages.
 
     Field names become snake_case with the fixed aliases, ``source_`` is the
     topic, and rows without a usable instance id are dropped.  Redelivered
     copies stay separate rows; deduplication is the reader's choice.
+    ``decoded`` reuses an existing :func:`decode_messages` result.
     """
     topics = tuple(topics)
-    d = decode_messages(messages.where(F.col("topic").isin(*topics)), topics).where("_valid")
+    if decoded is None:
+        decoded = decode_messages(messages.where(F.col("topic").isin(*topics)), topics)
+    d = decoded.where(F.col("topic").isin(*topics) & F.col("_valid"))
     cols, seen = [], set()
     for f in S.all_topic_fields(topics):
         n = normalized_name(f)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventwide import schema as S
-from eventwide.sources.messages import messages_to_event_log, undecodable_messages
+from eventwide.sources.messages import decode_messages, messages_to_event_log, undecodable_messages
 
 BATCH = "ingest_batch"
 
@@ -65,13 +65,13 @@ def ingest_batch_writer(log_path: str, quarantine_path: str | None, topics: Iter
     topics = tuple(topics)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decode_messages(batch, topics).persist()
         try:
-            _write_batch(messages_to_event_log(batch, topics), log_path, batch_id, [S.SOURCE])
+            _write_batch(messages_to_event_log(batch, topics, decoded=decoded), log_path, batch_id, [S.SOURCE])
             if quarantine_path:
-                _write_batch(undecodable_messages(batch, topics), quarantine_path, batch_id, [])
+                _write_batch(undecodable_messages(batch, topics, decoded=decoded), quarantine_path, batch_id, [])
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return write
 
