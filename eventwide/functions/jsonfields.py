@@ -33,7 +33,7 @@ def json_fields(value) -> Column:
         F.when(_is_scalar(kind), text).alias("text"),
     ))
     # Only text that can open an object is parsed at all; most values are not JSON.
-    return F.when(F.ltrim(v).startswith("{"), F.map_values(fields))
+    return F.when(v.rlike(r"^\s*\{"), F.map_values(fields))
 
 
 def _is_scalar(v: Column) -> Column:

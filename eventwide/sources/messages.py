@@ -39,9 +39,8 @@ def is_json_object(value: Column) -> Column:
     Parsed with a schema-free string map, which accepts repeated keys (valid
     JSON) but not arrays, scalars or truncated text.
     """
-    text = F.ltrim(value)
     parsed = F.from_json(value, "map<string,string>", {"mode": "PERMISSIVE"})
-    return F.coalesce(text.startswith("{") & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(value.rlike(r"^\s*\{") & parsed.isNotNull(), F.lit(False))
 
 
 def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
