@@ -66,9 +66,6 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-_NUMBERED = re.compile(r"^(.*_)(\d+)$")
-
-
 def dedupe_columns(df: DataFrame, header: list[str] | None = None) -> DataFrame:
     """Keep only the leftmost of repeated CSV header names and restore the name.
 
@@ -253,3 +250,24 @@ def union_events(*dfs: DataFrame) -> DataFrame:
         d = stringify_columns(d)
         out = d if out is None else out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Turn empty strings into NULL in the given text columns (all text columns by default)."""
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    wanted = set(columns) & text if columns is not None else text
+    return df.select(*[F.nullif(c(n), F.lit("")).alias(n) if n in wanted else c(n) for n in df.columns])
+
+
+def apply_transforms(df: DataFrame, steps: Iterable) -> DataFrame:
+    """Run table-to-table steps in order; each is a function or a (function, keyword arguments) pair.
+
+    This is how user-defined steps join the built-in ones: leave a step out
+    of the list to switch it off.  A step that is not callable raises.
+    """
+    for step in steps:
+        fn, params = (step if isinstance(step, tuple) else (step, {}))
+        if not callable(fn):
+            raise TypeError(f"not a table step: {fn!r}")
+        df = df.transform(fn, **dict(params))
+    return df

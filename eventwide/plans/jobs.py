@@ -31,7 +31,8 @@ from eventwide.functions.jsonfields import json_fields
 from eventwide.operators.history import cut_at_activity, fill_activity_history
 from eventwide.plans.spec import Spec
 from eventwide.sources.history import read_history_csv
-from eventwide.sources.sinks import write_csv, write_parquet
+from eventwide.sources import messages as M
+from eventwide.sources.sinks import write_csv, write_event_log, write_parquet
 
 VARS = "_vars"
 
@@ -292,3 +293,40 @@ def prediction_json_keys(rows: DataFrame, spec: Spec = Spec()) -> list[tuple[str
     df = E.normalize_columns(df, keep=[v.name for v in spec.variables])
     df = E.stringify_columns(df)
     return X.discover_json_keys(df, df.columns)
+
+
+def ingest_events(messages: DataFrame, path: str, quarantine_path: str | None = None,
+                  topics: Sequence[str] = S.TOPICS) -> None:
+    """Broker messages → normalized event log appended at ``path``, unusable ones to a quarantine.
+
+    The messages are parsed once and both outputs are written from that.
+    """
+    decoded = M.decode_messages(messages, topics).persist()
+    try:
+        write_event_log(M.messages_to_event_log(messages, topics, decoded=decoded), path)
+        if quarantine_path:
+            M.undecodable_messages(messages, topics, decoded=decoded).write.mode("append").parquet(quarantine_path)
+    finally:
+        decoded.unpersist()
+
+
+def profile_events(events: DataFrame) -> DataFrame:
+    """First-run discovery as a table of (kind, name, type) that seeds a :class:`Spec`.
+
+    ``column`` rows are the pass-through columns; ``variable`` rows each
+    variable with its resolved type; ``json_key`` rows each top-level scalar
+    key found in JSON values of ``text2_``, named ``<variable>_<key>``.
+    """
+    spark = events.sparkSession
+    cols = [n for n in events.columns if n not in S.NOT_ATTRIBUTES]
+    # One row per column of the log's schema.
+    columns = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in cols])).alias("name")).select(
+        F.lit("column").alias("kind"), "name", F.lit("string").alias("type"))
+    upd = V.variable_updates(events).where((F.col(S.NAME) != "null")
+                                           & ~F.col(S.NAME).startswith(S.CORRELATION_PREFIX))
+    variables = V.resolve_variable_types(upd).select(
+        F.lit("variable").alias("kind"), F.col(S.NAME).alias("name"), F.col("variable_type").alias("type"))
+    keys = X.json_keys_long(upd.select(S.NAME, "text2_"), S.NAME, "text2_").select(
+        F.lit("json_key").alias("kind"), F.concat(F.col(S.NAME), F.lit("_"), F.col("json_key")).alias("name"),
+        F.lit("string").alias("type"))
+    return columns.unionByName(variables).unionByName(keys)

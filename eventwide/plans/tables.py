@@ -330,20 +330,7 @@ def unmatched_configuration_names(spark, tables):
 
 
 def profile_event_log(spark, tables):
-    ev = event_log(spark, tables)
-    skip = set(S.NOT_ATTRIBUTES)
-    cols = [n for n in ev.columns if n not in skip]
-    upd = V.variable_updates(ev).where((F.col(S.NAME) != "null")
-                                       & ~F.col(S.NAME).startswith(S.CORRELATION_PREFIX))
-    variables = V.resolve_variable_types(upd).select(
-        F.lit("variable").alias("kind"), F.col(S.NAME).alias("name"), F.col("variable_type").alias("type"))
-    keys = X.json_keys_long(upd.select(S.NAME, "text2_"), S.NAME, "text2_").select(
-        F.lit("json_key").alias("kind"), F.concat(F.col(S.NAME), F.lit("_"), F.col("json_key")).alias("name"),
-        F.lit("string").alias("type"))
-    # One row per attribute column of the log's schema.
-    schema_rows = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in cols])).alias("name")).select(
-        F.lit("column").alias("kind"), "name", F.lit("string").alias("type"))
-    return schema_rows.unionByName(variables).unionByName(keys)
+    return J.profile_events(event_log(spark, tables))
 
 
 def export_variable_snapshot(spark, tables):
@@ -470,13 +457,7 @@ def ingest_messages_batch(spark, tables):
     """Decode all messages, append them to a new event log partitioned by kind, and read it back."""
     msgs = table(spark, tables, "messages")
     target = work_folder(spark, "ingest-batch")
-    # Parsed once, then written twice: the log and the quarantine.
-    decoded = M.decode_messages(msgs).persist()
-    try:
-        K.write_event_log(M.messages_to_event_log(msgs, decoded=decoded), f"{target}/event_log")
-        M.undecodable_messages(msgs, decoded=decoded).write.mode("append").parquet(f"{target}/quarantine")
-    finally:
-        decoded.unpersist()
+    J.ingest_events(msgs, f"{target}/event_log", f"{target}/quarantine")
     return spark.read.parquet(f"{target}/event_log").select(*M.event_log_columns())
 
 
