@@ -10,13 +10,11 @@ read back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwide import schema as S
-from eventwide.functions.columns import as_number, epoch_seconds, has_instance, is_long, non_empty
+from eventwide.functions.columns import epoch_seconds, is_long, non_empty
 from eventwide.functions.values import decoded_value, to_date_value, to_timestamp_value, typed_value
 from eventwide.operators import events as E
 from eventwide.operators import features as X
@@ -34,8 +32,6 @@ from eventwide.sources.history import join_history
 from eventwide.streaming import ingest as G
 from eventwide.streaming import state as T
 
-log = logging.getLogger(__name__)
-
 # Parameters of the standard runs over the workflow tables.
 RECONCILIATION_KEY = "nightly_reconciliation"
 CLAIM_FILTER = "proc_def_key_ = 'claim_intake' OR source_ = 'processInstance'"

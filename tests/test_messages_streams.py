@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventwide import schema as S
 from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
@@ -66,17 +65,21 @@ def test_event_log_from_messages(spark):
 def test_available_now_ingest_matches_batch_and_restarts_without_repeats(spark):
     folder = work_folder(spark, "test-ingest")
     src = f"{folder}/in"
-    messages(spark, SAMPLE[:4]).write.parquet(f"{src}/part1")
-    stream = G.read_message_files(spark, src, "*.parquet")
+    messages(spark, SAMPLE[:4]).write.parquet(src)
     log_path, ckpt = f"{folder}/log", f"{folder}/ckpt"
-    spark.read.parquet(f"{src}/part1").count()
-    G.drain_stream(G.read_message_files(spark, f"{src}/part1"), log_path, ckpt)
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
     first = rows(G.read_ingested_log(spark, log_path, M.event_log_columns()))
-    assert first == rows(M.messages_to_event_log(spark.read.parquet(f"{src}/part1")))
-    G.drain_stream(G.read_message_files(spark, f"{src}/part1"), log_path, ckpt)
+    assert first == rows(M.messages_to_event_log(spark.read.parquet(src)))
+    # A second run with nothing new adds nothing.
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
     assert rows(G.read_ingested_log(spark, log_path, M.event_log_columns())) == first
-    messages(spark, SAMPLE).where("msg_offset >= 4").write.parquet(f"{src}/part1/more")
-    del stream
+    # New messages arrive: only they are added.
+    messages(spark, SAMPLE).where("msg_offset >= 4").write.mode("append").parquet(src)
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
+    everything = rows(M.messages_to_event_log(spark.read.parquet(src)))
+    assert rows(G.read_ingested_log(spark, log_path, M.event_log_columns())) == everything
+    quarantined = spark.read.parquet(f"{folder}/quarantine").select("msg_offset", "reason")
+    assert rows(quarantined) == rows(M.undecodable_messages(spark.read.parquet(src)).select("msg_offset", "reason"))
 
 
 def test_streamed_state_equals_batch(spark):
