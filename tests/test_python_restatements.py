@@ -296,3 +296,21 @@ def test_ingest_matches_decoded_messages(spark, data_dir, job):
     out = getattr(T, job)(spark, folder)
     assert out.count() == want
     assert out.where("source_ IS NULL OR proc_inst_id_ IS NULL OR proc_inst_id_ IN ('', 'null')").count() == 0
+
+
+def test_roots_on_process_history(spark, data_dir):
+    from test_instances_history import _brute_roots
+    for folder in folders(data_dir):
+        pairs = [(r["proc_inst_id_"], r["super_process_instance_id_"]) for r in records(folder, "proc_hist")]
+        got = {r[0]: (r[1], r[2]) for r in T.root_process_instances(spark, folder).collect()}
+        assert got == _brute_roots(pairs), folder
+
+
+def test_preview_replaces_its_table(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    first = T.result_preview(spark, folder)
+    assert first.count() == 100
+    again = T.result_preview(spark, folder)
+    ids = [r["proc_inst_id_"] for r in again.collect()]
+    assert len(ids) == 100 and sorted(ids) == sorted(
+        r["proc_inst_id_"] for r in T.aggregate_process_instances(spark, folder).orderBy("proc_inst_id_").limit(100).collect())
