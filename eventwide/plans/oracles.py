@@ -334,6 +334,8 @@ SELECT proc_inst_id_, name_,
   max(rev_) AS rev
 FROM x GROUP BY proc_inst_id_, name_"""
 
+RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
+
 STREAM_INSTANCE_STATES = f"""
 SELECT proc_inst_id_,
   CASE WHEN bool_or(coalesce(state_ = 'COMPLETED', FALSE)) THEN 'COMPLETED' ELSE 'ACTIVE' END AS state_,
@@ -375,6 +377,8 @@ ORACLE_SQL: dict[str, str] = {
     "history_export_rows": HISTORY_EXPORT_ROWS,
     "export_variable_snapshot": EXPORT_VARIABLE_SNAPSHOT,
     "write_result_json": AGGREGATE_PROCESS_INSTANCES,
+    "write_result_csv": AGGREGATE_PROCESS_INSTANCES,
+    "result_preview": RESULT_PREVIEW,
     "upsert_process_snapshot": INSTANCE_VARIABLE_SNAPSHOT,
     "stream_instance_states": STREAM_INSTANCE_STATES,
     "stream_latest_variables": LATEST_PROCESS_VARIABLES,

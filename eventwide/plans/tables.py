@@ -361,7 +361,7 @@ def write_result_csv(spark, tables):
     agg = I.aggregate_process_instances(event_log(spark, tables))
     target = work_folder(spark, "result-csv")
     K.write_csv(agg, target, "|", mode="overwrite")
-    return K.read_csv_result(spark, target, "|")
+    return K.read_csv_result(spark, target, "|", schema=agg.schema)
 
 
 def stage_snapshots(spark, tables):
