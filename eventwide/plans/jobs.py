@@ -171,8 +171,10 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
 
     inst = has_instance()
     process_row = F.col(S.SOURCE) == S.PROCESS_INSTANCE
-    # State and duration: lifecycle rows, plus any row that says COMPLETED.
-    rows = ev.where(inst & (process_row | (F.col(S.STATE) == "COMPLETED"))).select(
+    # Every instance of the log gets a row: lifecycle and activity rows take part (variables come
+    # reduced through the latest values); a variable row counts for the state only if it says COMPLETED.
+    rows = ev.where(inst & ((F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.SOURCE).isNull()
+                            | F.col(S.NAME).isNull() | (F.col(S.STATE) == "COMPLETED"))).select(
         S.INSTANCE, S.STATE, F.when(process_row, c(S.DURATION)).alias(S.DURATION),
         F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("bigint").alias("rev"))

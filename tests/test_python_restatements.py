@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import math
 import os
@@ -314,3 +315,27 @@ def test_preview_replaces_its_table(spark, data_dir):
     ids = [r["proc_inst_id_"] for r in again.collect()]
     assert len(ids) == 100 and sorted(ids) == sorted(
         r["proc_inst_id_"] for r in T.aggregate_process_instances(spark, folder).orderBy("proc_inst_id_").limit(100).collect())
+
+
+def test_process_table_agrees_with_its_parts(spark, data_dir):
+    for folder in folders(data_dir):
+        wide = {r["proc_inst_id_"]: r for r in T.log_process_table(spark, folder).collect()}
+        agg = {r["proc_inst_id_"]: r for r in T.aggregate_process_instances(spark, folder).collect()}
+        assert set(wide) == set(agg), folder
+        # The settings hash state_ (and keep it as text).
+        for k, a in agg.items():
+            state = hashlib.sha1(a["state_"].encode()).hexdigest()
+            assert (wide[k]["state_"], wide[k]["duration_"]) == (state, a["duration_"]), k
+        # Text variables are not cast, so they equal the latest values (names after renaming).
+        lat = latest(folder)
+        for (inst, name), value in lat.items():
+            if name in ("ledger", "status_note", "claim_type") and inst in wide:
+                assert wide[inst][name] == value, (inst, name)
+
+
+def test_streamed_scoring_rows_equal_batch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    batch = T.prepare_scoring_rows(spark, folder)
+    stream = T.stream_scoring_rows(spark, folder)
+    assert stream.columns == batch.columns
+    assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
