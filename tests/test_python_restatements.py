@@ -339,3 +339,18 @@ def test_streamed_scoring_rows_equal_batch(spark, data_dir):
     stream = T.stream_scoring_rows(spark, folder)
     assert stream.columns == batch.columns
     assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_activity_table_agrees_with_its_parts(spark, data_dir):
+    for folder in folders(data_dir):
+        wide = {(r["proc_inst_id_"], r["act_inst_id_"]): r for r in T.log_activity_table(spark, folder).collect()}
+        agg = {(r["proc_inst_id_"], r["act_inst_id_"]): r for r in T.aggregate_activity_instances(spark, folder).collect()}
+        assert set(wide) == set(agg), folder
+        # The settings type start and end times as timestamps (whole seconds of the epoch milliseconds).
+        def ts(ms):
+            return None if ms is None else dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(ms / 1000))
+
+        for k, a in agg.items():
+            w = wide[k]
+            assert (w["start_time_"], w["end_time_"], w["duration_"], w["activity_id_"]) == (
+                ts(a["start_time_"]), ts(a["end_time_"]), a["duration_"], a["activity_id_"]), k
