@@ -30,6 +30,7 @@ from eventwide.operators.events import c
 from eventwide.functions.jsonfields import json_fields
 from eventwide.operators.history import cut_at_activity, fill_activity_history
 from eventwide.plans.spec import Spec
+from eventwide.session import cut_lineage
 from eventwide.sources.history import read_history_csv
 from eventwide.sources import messages as M
 from eventwide.sources.sinks import write_csv, write_event_log, write_parquet
@@ -133,16 +134,22 @@ def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], keys: Sequenc
     return E.sanitize_columns(wide)
 
 
-def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[list[str], list[tuple[str, str]]]:
-    """Variable names and JSON keys from the spec, discovering only what it leaves open."""
+def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[DataFrame, list[str], list[tuple[str, str]]]:
+    """Variable names and JSON keys from the spec, discovering only what it leaves open.
+
+    When discovery is needed, the reduced latest rows are checkpointed first,
+    so discovery and the table itself read them instead of aggregating the
+    log twice.
+    """
     if spec.variable_names is not None and spec.json_keys is not None:
-        return sorted(spec.variable_names), list(spec.json_keys)
+        return latest, sorted(spec.variable_names), list(spec.json_keys)
+    latest = cut_lineage(latest)
     names, keys = discover_variables(latest, spec.max_variables, json_keys=spec.json_keys is None)
     if spec.json_keys is not None:
         keys = list(spec.json_keys)
     if spec.variable_names is not None:
         names = sorted(spec.variable_names)
-    return names, keys
+    return latest, names, keys
 
 
 def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attributes: bool = False) -> DataFrame:
@@ -164,8 +171,7 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     """
     ev = with_columns(prepare_events(events, spec), (S.STATE, S.DURATION, S.SOURCE, S.START))
     attrs = attribute_columns(ev)
-    latest = V.latest_process_variables(ev)
-    names, keys = _names_and_keys(latest, spec)
+    latest, names, keys = _names_and_keys(V.latest_process_variables(ev), spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.STATE, S.DURATION] + names
                          + ([f"{n}_rev" for n in names] if spec.revisions else []))
 
@@ -216,8 +222,8 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     ev = with_columns(prepare_events(events, spec),
                       (S.STATE, S.DURATION, S.SOURCE, S.START, S.END, S.ACTIVITY_ID, "activity_type_"))
     attrs = attribute_columns(ev, "activity")
-    latest = V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull())
-    names, keys = _names_and_keys(latest, spec)
+    latest, names, keys = _names_and_keys(
+        V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull()), spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                          S.ACTIVITY_ID, "activity_type_"] + names)
 
