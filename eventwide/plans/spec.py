@@ -7,7 +7,7 @@ handed to the operators as plain Python values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -61,7 +61,6 @@ class Spec:
     json_keys: tuple[tuple[str, str], ...] | None = None
     variable_names: tuple[str, ...] | None = None
     max_variables: int = 10_000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "Spec":
         return replace(self, **kw)
