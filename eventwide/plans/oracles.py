@@ -334,6 +334,11 @@ SELECT proc_inst_id_, name_,
   max(rev_) AS rev
 FROM x GROUP BY proc_inst_id_, name_"""
 
+REMOVE_CONFIGURED_COLUMNS = f"""
+SELECT * EXCLUDE (tenant_id_, delete_reason_) FROM event_log"""
+
+SANITIZE_COLUMN_NAMES = "SELECT * FROM scoring_rows"
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -345,6 +350,8 @@ FROM event_log WHERE {NON_BLANK} GROUP BY proc_inst_id_"""
 
 ORACLE_SQL: dict[str, str] = {
     "drop_blank_instances": DROP_BLANK_INSTANCES,
+    "remove_configured_columns": REMOVE_CONFIGURED_COLUMNS,
+    "sanitize_column_names": SANITIZE_COLUMN_NAMES,
     "filter_definition": FILTER_DEFINITION,
     "filter_rows_required": FILTER_ROWS_REQUIRED,
     "reduce_process_columns": REDUCE_PROCESS_COLUMNS,

@@ -24,6 +24,7 @@ def messages(spark, values):
     return spark.createDataFrame(data, MSG_SCHEMA)
 
 
+# Made-up messages for the test, including deliberately truncated and non-object JSON.
 SAMPLE = [
     ("processInstance", json.dumps({"processInstanceId": "i1", "state": "ACTIVE", "startTime": 1000,
                                     "sequenceCounter": "3", "unknownField": 1, "activityId": "nope"})),

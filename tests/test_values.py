@@ -64,6 +64,7 @@ def test_typed_values(spark):
 
 
 def test_json_fields(spark):
+    # Made-up values, some deliberately malformed.
     df = spark.createDataFrame(
         [('{"a": 150.0, "b": "x", "c": null, "d": [1], "e": {"z": 1}, "f": true}',), ('{"a": 1, "a": 2}',),
          ("[1, 2]",), ("bad {",), ('"text"',), (None,), ('{"name": 1, "Name": 2}',)], "v string")
