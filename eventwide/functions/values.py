@@ -58,6 +58,9 @@ def to_double(value) -> Column:
     return try_cast(col(value).cast("string"), "double")
 
 
+# Largest epoch second a timestamp can hold (microseconds within a signed 64-bit integer).
+MAX_EPOCH_SECONDS = 9_223_372_036_854
+
 _FORMAT_TOKEN = re.compile(r"'[^']*'|([A-Za-z])\1*|.", re.S)
 
 
@@ -104,7 +107,7 @@ def to_date_value(value, fmt: str | None = None) -> Column:
     v = col(value).cast("string")
     millis = try_cast(v, "bigint")
     # Floor division by a day gives the UTC date independent of the session time zone.
-    epoch_day = F.floor(millis.cast("decimal(20,0)") / F.lit(86400000)).cast("int")
+    epoch_day = F.floor(millis.cast("decimal(20,0)") / F.lit(86400000)).try_cast("int")
     from_epoch = F.date_from_unix_date(epoch_day)
     if fmt:
         parsed = F.try_to_timestamp(F.nullif(_prefix(v, fmt), F.lit("")), F.lit(fmt))
@@ -124,8 +127,9 @@ def to_timestamp_value(value, fmt: str | None = None) -> Column:
     lowest value.  Anything else is NULL.
     """
     v = col(value).cast("string")
-    seconds = (try_cast(v, "decimal(20,0)") / F.lit(1000)).cast("bigint")
-    from_epoch = F.timestamp_seconds(seconds)
+    seconds = (try_cast(v, "decimal(20,0)") / F.lit(1000)).try_cast("bigint")
+    # Beyond about nine trillion seconds the microseconds of a timestamp would overflow.
+    from_epoch = F.when(F.abs(seconds) < F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
     if fmt:
         text = F.nullif(_prefix(v, fmt), F.lit(""))
         wall = F.try_to_timestamp(text, F.lit(fmt))

@@ -54,7 +54,7 @@ def variable_type_census(events: DataFrame) -> DataFrame:
     """Per (name, stored type) the highest numeric revision; a NULL type is its own group."""
     return (_named(events)
             .groupBy(S.NAME, S.VAR_TYPE)
-            .agg(F.max(as_number(S.REV)).cast("bigint").alias("max_rev")))
+            .agg(F.max(as_number(S.REV)).try_cast("bigint").alias("max_rev")))
 
 
 def _resolved_type(types) -> F.Column:

@@ -188,7 +188,7 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     state = F.lit("ACTIVE") if spec.stateless else process_state()
     grouped = compact.groupBy(S.INSTANCE).agg(
         state.alias(S.STATE),
-        F.max(as_number(S.DURATION)).cast("bigint").alias(S.DURATION),
+        F.max(as_number(S.DURATION)).try_cast("bigint").alias(S.DURATION),
         _variable_entries(spec.revisions).alias(VARS))
 
     if every_row_has_attributes:
@@ -237,9 +237,9 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     seq = [as_number(S.SEQUENCE)] if S.SEQUENCE in compact.columns else []
     grouped = compact.groupBy(S.INSTANCE, S.ACTIVITY).agg(
         process_state().alias(S.STATE),
-        F.min(as_number(S.START)).cast("bigint").alias(S.START),
-        F.max(as_number(S.END)).cast("bigint").alias(S.END),
-        F.max(as_number(S.DURATION)).cast("bigint").alias(S.DURATION),
+        F.min(as_number(S.START)).try_cast("bigint").alias(S.START),
+        F.max(as_number(S.END)).try_cast("bigint").alias(S.END),
+        F.max(as_number(S.DURATION)).try_cast("bigint").alias(S.DURATION),
         first_non_empty(S.ACTIVITY_ID, *seq).alias(S.ACTIVITY_ID),
         first_non_empty("activity_type_", *seq).alias("activity_type_"),
         _variable_entries(with_rev=False).alias(VARS))

@@ -36,7 +36,7 @@ def instance_state_updates(events: DataFrame) -> DataFrame:
     last = F.greatest(as_number(S.TIMESTAMP), as_number(S.START), as_number(S.END))
     return (events.where(has_instance()).groupBy(S.INSTANCE)
             .agg(process_state().alias(S.STATE), F.count(F.lit(1)).alias("n_events"),
-                 F.max(last).cast("bigint").alias("last_event_ms")))
+                 F.max(last).try_cast("bigint").alias("last_event_ms")))
 
 
 def _writer(path: str):

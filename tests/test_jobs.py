@@ -124,3 +124,27 @@ def test_prediction_rows_match_training_names(spark):
     assert got["i1"]["claim_amount"] == 12.5 and got["i1"]["approved"] is True
     assert got["i2"]["claim_amount"] is None and got["i2"]["adjuster_name_"] is None
     assert got["i1"]["customer_profile__name"] == "a"
+
+
+def test_extreme_numbers_give_null_not_errors(spark):
+    # Made-up dirty values: out-of-range numbers in number-like text columns.
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    big = "9223372036854775807"
+    ev = log(spark,
+             proc("i1", "COMPLETED", start="1e300", end=big, duration="1e300", seq="1e30"),
+             act("i1", "a1", "task", start=big, end="-1e300", seq="x", duration_="1e300"),
+             var("i1", "when", big, vtype="date", ts="1e300", rev="1e30", act="a1"),
+             var("i1", "at", big, vtype="long", ts=big, rev=big, act="a1"))
+    spec = Spec(variables=(VariableSetting("when", "date"), VariableSetting("at", "timestamp")),
+                columns=(ColumnSetting("start_time_", "timestamp"), ColumnSetting("end_time_", "timestamp")))
+    p = J.process_table(ev, spec).collect()[0]
+    assert p["duration_"] is None and p["when"] is None and p["at"] is None
+    a = J.activity_table(ev, spec.with_(level="activity")).collect()
+    assert len(a) == 1 and a[0]["duration_"] is None
+    from eventwide.operators import instances as I
+    from eventwide.operators import variables as V
+    from eventwide.streaming.state import instance_state_updates
+    assert I.aggregate_process_instances(ev).collect()[0]["duration_"] is None
+    assert I.aggregate_activity_instances(ev).collect()[0]["start_time_"] == int(big)
+    assert {r["max_rev"] for r in V.variable_type_census(ev).collect()} == {None, int(big)}
+    assert instance_state_updates(ev).collect()[0]["last_event_ms"] is None
