@@ -75,10 +75,12 @@ def discover_variables(latest: DataFrame, limit: int,
         pairs = latest.select(S.NAME, fields.alias("f")).select(S.NAME, F.col("f.key").alias("k"))
     else:
         pairs = latest.select(S.NAME, F.lit(None).cast("string").alias("k"))
-    rows = pairs.distinct().orderBy(S.NAME, "k").limit(2 * limit + 1).collect()
+    # A name without keys gives one row, a JSON variable one row per key plus at most one more.
+    cap = 3 * limit
+    rows = pairs.distinct().orderBy(S.NAME, "k").limit(cap + 1).collect()
     names = sorted({r[0] for r in rows})
     keys = [(r[0], r[1]) for r in rows if r[1] is not None]
-    if len(names) > limit or len(keys) > limit:
+    if len(rows) > cap or len(names) > limit or len(keys) > limit:
         raise ValueError(f"more than {limit} variables or JSON keys; exclude some or raise the limit")
     return names, keys
 
