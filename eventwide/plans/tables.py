@@ -70,9 +70,14 @@ def drop_blank_instances(spark, tables):
     return E.drop_blank_instances(event_log(spark, tables))
 
 
+def _of_definition(ev: DataFrame, key: str, version: int) -> DataFrame:
+    """Events of one definition version; no rows when the data has no such version."""
+    found = definition_id(ev, key, version)
+    return E.filter_definition(ev, found) if found else ev.where(F.lit(False))
+
+
 def filter_definition(spark, tables):
-    ev = event_log(spark, tables)
-    return E.filter_definition(ev, definition_id(ev, RECONCILIATION_KEY, 1) or "\u0000")
+    return _of_definition(event_log(spark, tables), RECONCILIATION_KEY, 1)
 
 
 def filter_rows_required(spark, tables):
@@ -402,9 +407,7 @@ def log_activity_table(spark, tables):
 
 
 def definition_process_table(spark, tables):
-    ev = event_log(spark, tables)
-    spec = settings(spark, tables, definition_id=definition_id(ev, RECONCILIATION_KEY, 1) or "\u0000")
-    return J.process_table(ev, spec)
+    return J.process_table(_of_definition(event_log(spark, tables), RECONCILIATION_KEY, 1), settings(spark, tables))
 
 
 def filtered_process_table(spark, tables):
