@@ -8,6 +8,8 @@ keep the process side.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +72,11 @@ def read_history_csv(spark: SparkSession, path: str, delimiter: str = ";",
 
 
 def _header(spark: SparkSession, path: str, delimiter: str) -> list[str]:
-    """The raw header names of the export (one line of one file)."""
+    """The raw header names of the export (the first line of one of its files)."""
     first = spark.read.text(path).limit(1).collect()
     if not first:
         return []
-    import csv
-    return next(csv.reader([first[0][0]], delimiter=delimiter[0] if len(delimiter) == 1 else ";"))
+    line = first[0][0].lstrip("\ufeff").rstrip("\r")
+    if len(delimiter) != 1:
+        return [name.strip('"') for name in line.split(delimiter)]
+    return next(csv.reader([line], delimiter=delimiter))

@@ -148,3 +148,18 @@ def test_extreme_numbers_give_null_not_errors(spark):
     assert I.aggregate_activity_instances(ev).collect()[0]["start_time_"] == int(big)
     assert {r["max_rev"] for r in V.variable_type_census(ev).collect()} == {None, int(big)}
     assert instance_state_updates(ev).collect()[0]["last_event_ms"] is None
+
+
+def test_export_with_a_multi_character_delimiter(spark):
+    from eventwide.sources.history import read_history_csv
+    folder = work_folder(spark, "test-export-multi").removeprefix("file:")
+    import os
+    os.makedirs(folder, exist_ok=True)
+    # A made-up two-row export separated by "||".
+    with open(f"{folder}/export.csv", "w") as f:
+        f.write("﻿id_||proc_inst_id_||id_||name_||var_type_||text_||rev_\r\n"
+                "p1||p1||v1||a||string|| x ||3\r\n"
+                "p2||p2||v2||b||string||y||1\r\n")
+    out = read_history_csv(spark, f"{folder}/export.csv", "||")
+    assert out.columns == ["id_", "proc_inst_id_", "name_", "var_type_", "text_", "rev_", "source_"]
+    assert rows(out, "id_", "text_", "rev_") == [("p1", " x ", 3), ("p2", "y", 1)]
