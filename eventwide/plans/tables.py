@@ -10,6 +10,8 @@ read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -420,7 +422,10 @@ def activity_table_until_marker(spark, tables):
 
 
 def outcome_model_training(spark, tables):
-    return train_and_score(J.process_table(event_log(spark, tables), settings(spark, tables)))
+    """Completion model on the typed process table; the state is the label, so it is not hashed."""
+    spec = settings(spark, tables)
+    spec = spec.with_(columns=tuple(replace(c, hash=False) if c.name == S.STATE else c for c in spec.columns))
+    return train_and_score(J.process_table(event_log(spark, tables), spec))
 
 
 def prepare_scoring_rows(spark, tables):

@@ -354,3 +354,17 @@ def test_activity_table_agrees_with_its_parts(spark, data_dir):
             w = wide[k]
             assert (w["start_time_"], w["end_time_"], w["duration_"], w["activity_id_"]) == (
                 ts(a["start_time_"]), ts(a["end_time_"]), a["duration_"], a["activity_id_"]), k
+
+
+def test_outcome_model_beats_chance_on_held_out_instances(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+    folder = os.path.join(data_dir, "sf0.1")
+    scored = T.outcome_model_training(spark, folder)
+    test = scored.where("split = 'test'")
+    r = test.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
+                 F.avg("label").alias("pos")).collect()[0]
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_completed", labelCol="label").evaluate(test)
+    assert auc > 0.52
+    assert r["acc"] >= max(r["pos"], 1 - r["pos"])
+    assert scored.count() == T.aggregate_process_instances(spark, folder).count()
