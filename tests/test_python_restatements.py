@@ -368,3 +368,27 @@ def test_outcome_model_beats_chance_on_held_out_instances(spark, data_dir):
     assert auc > 0.52
     assert r["acc"] >= max(r["pos"], 1 - r["pos"])
     assert scored.count() == T.aggregate_process_instances(spark, folder).count()
+
+
+def test_ingested_fields_keep_json_text(spark, data_dir):
+    from eventwide import schema as SC
+    from eventwide.operators.events import normalized_name
+    for folder in folders(data_dir):
+        want = []
+        for m in records(folder, "messages"):
+            obj = json_object(m["value"], strict=False)
+            if obj is None or blank(obj.get("processInstanceId")):
+                continue
+            fields = SC.TOPIC_FIELDS[m["topic"]]
+            row = {}
+            for f in SC.all_topic_fields():
+                v = obj.get(f) if f in fields else None
+                if isinstance(v, bool):
+                    v = "true" if v else "false"
+                elif isinstance(v, (dict, list)):
+                    v = json.dumps(v, separators=(",", ":"))
+                row.setdefault(normalized_name(f), v)
+            row["source_"] = m["topic"]
+            want.append(tuple(sorted(row.items())))
+        got = [tuple(sorted(r.asDict().items())) for r in T.ingest_messages_batch(spark, folder).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr), folder
