@@ -56,7 +56,9 @@ def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
     for field in S.all_topic_fields(topics):
         owners = [t for t in topics if field in S.TOPIC_FIELDS[t]]
         out.append(F.when(F.col(topic_col).isin(*owners), F.col(RAW)[field]).alias(field))
-    out.append(is_json_object(F.col(value_col)).alias("_valid"))
+    # One parse serves both: text that is not a JSON object lands in the corrupt-record field.
+    valid = F.col(RAW).isNotNull() & F.col(RAW)[CORRUPT].isNull() & F.col(value_col).rlike(r"^\s*\{")
+    out.append(F.coalesce(valid, F.lit(False)).alias("_valid"))
     return parsed.select(*out)
 
 
