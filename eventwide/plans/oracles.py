@@ -7,6 +7,9 @@ DuckDB dialect, and serve as an independent cross-check of the Spark plans.
 
 from __future__ import annotations
 
+from eventwide import schema as S
+from eventwide.operators.events import normalized_name
+
 # Shared fragments ---------------------------------------------------------------------
 
 NON_BLANK = "(proc_inst_id_ IS NOT NULL AND proc_inst_id_ NOT IN ('', 'null'))"
@@ -339,6 +342,56 @@ SELECT * EXCLUDE (tenant_id_, delete_reason_) FROM event_log"""
 
 SANITIZE_COLUMN_NAMES = "SELECT * FROM scoring_rows"
 
+_MESSAGE_OBJECTS = """
+WITH p AS (
+  SELECT topic, msg_offset, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM messages
+),
+m AS (SELECT topic, msg_offset, j, coalesce(json_type(j) = 'OBJECT', FALSE) AS valid FROM p)"""
+
+
+def _json_int(field: str, sql_type: str) -> str:
+    text = f"(j ->> '{field}')"
+    return (f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END "
+            f"AS \"{field}\"")
+
+
+UNDECODABLE_MESSAGES = _MESSAGE_OBJECTS + """
+SELECT topic, msg_offset,
+       CASE WHEN NOT valid THEN 'invalid_json' ELSE 'blank_instance' END AS reason
+FROM m
+WHERE NOT valid OR coalesce(j ->> 'processInstanceId', '') IN ('', 'null')"""
+
+DECODE_TOPIC_MESSAGES = _MESSAGE_OBJECTS + f"""
+SELECT topic, msg_offset,
+       j ->> 'processInstanceId' AS "processInstanceId",
+       j ->> 'variableName' AS "variableName",
+       j ->> 'serializerName' AS "serializerName",
+       {_json_int('revision', 'INTEGER')}, {_json_int('sequenceCounter', 'BIGINT')},
+       {_json_int('timestamp', 'BIGINT')}, {_json_int('startTime', 'BIGINT')},
+       {_json_int('endTime', 'BIGINT')},
+       j ->> 'state' AS state,
+       j ->> 'activityInstanceId' AS "activityInstanceId",
+       j ->> 'eventType' AS "eventType"
+FROM m WHERE valid"""
+
+def _ingest_columns() -> str:
+    seen, cols = set(), []
+    for field in S.all_topic_fields():
+        name = normalized_name(field)
+        if name in seen:
+            continue
+        seen.add(name)
+        owners = ", ".join(f"'{t}'" for t in S.TOPICS if field in S.TOPIC_FIELDS[t])
+        cols.append(f"CASE WHEN topic IN ({owners}) THEN j ->> '{field}' END AS {name}")
+    return ",\n       ".join(cols)
+
+
+INGEST_MESSAGES_BATCH = _MESSAGE_OBJECTS + f"""
+SELECT {_ingest_columns()},
+       topic AS source_
+FROM m
+WHERE valid AND coalesce(j ->> 'processInstanceId', '') NOT IN ('', 'null')"""
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -385,6 +438,11 @@ ORACLE_SQL: dict[str, str] = {
     "export_variable_snapshot": EXPORT_VARIABLE_SNAPSHOT,
     "write_result_json": AGGREGATE_PROCESS_INSTANCES,
     "write_result_csv": AGGREGATE_PROCESS_INSTANCES,
+    "undecodable_messages": UNDECODABLE_MESSAGES,
+    "decode_topic_messages": DECODE_TOPIC_MESSAGES,
+    "ingest_messages_batch": INGEST_MESSAGES_BATCH,
+    "ingest_messages_available_now": INGEST_MESSAGES_BATCH,
+    "ingest_messages_continuous": INGEST_MESSAGES_BATCH,
     "result_preview": RESULT_PREVIEW,
     "upsert_process_snapshot": INSTANCE_VARIABLE_SNAPSHOT,
     "stream_instance_states": STREAM_INSTANCE_STATES,
