@@ -392,6 +392,57 @@ SELECT {_ingest_columns()},
 FROM m
 WHERE valid AND coalesce(j ->> 'processInstanceId', '') NOT IN ('', 'null')"""
 
+def _json_fields(value_sql: str) -> str:
+    """(key, scalar, text) rows of a JSON object without repeated keys, as a lateral unnest."""
+    return f"""
+  SELECT *, unnest(json_keys(j)) AS json_key
+  FROM (SELECT *, CASE WHEN json_valid({value_sql}) THEN ({value_sql})::JSON END AS j FROM src)
+  WHERE json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j)))"""
+
+
+DISCOVER_JSON_KEYS = f"""
+WITH {UPDATES.strip()},
+src AS (SELECT name_, value FROM updates),
+fields AS ({_json_fields('value')})
+SELECT DISTINCT name_, json_key, name_ || '_' || json_key AS column_name
+FROM fields
+WHERE json_type(j -> ('$."' || json_key || '"')) NOT IN ('OBJECT', 'ARRAY')"""
+
+FLATTEN_JSON_VARIABLES = "WITH " + latest("proc_inst_id_") + f""",
+src AS (SELECT * FROM latest
+        WHERE name_ NOT IN (SELECT variable_name FROM var_settings WHERE use_variable = FALSE)),
+fields AS ({_json_fields('value')})
+SELECT proc_inst_id_, name_, name_ || '_' || json_key AS column_name,
+       CASE WHEN json_type(j -> ('$."' || json_key || '"')) NOT IN ('OBJECT', 'ARRAY')
+            THEN j ->> ('$."' || json_key || '"') END AS value
+FROM fields"""
+
+PROFILE_EVENT_LOG = f"""
+WITH {UPDATES.strip()},
+named AS (SELECT * FROM updates WHERE name_ <> 'null' AND NOT starts_with(name_, '_CORRELATION_ID_')),
+t AS (
+  SELECT name_, list_sort(list_distinct(list(var_type_) FILTER (WHERE var_type_ IS NOT NULL
+                                                               AND var_type_ NOT IN ('', 'null')))) AS types
+  FROM named GROUP BY name_
+),
+src AS (SELECT name_, text2_ FROM named),
+fields AS ({_json_fields('text2_')})
+SELECT 'column' AS kind, column_name AS name, 'string' AS type FROM (DESCRIBE event_log)
+WHERE column_name NOT IN ('name_', 'var_type_', 'rev_', 'long_', 'double_', 'text_', 'text2_', 'timestamp_',
+                          'sequence_counter_', 'variable_instance_id_', 'source_', 'proc_inst_id_')
+UNION ALL
+SELECT 'variable', name_, CASE
+    WHEN len(types) = 0 THEN 'string'
+    WHEN len(types) = 1 THEN types[1]
+    WHEN len(list_filter(types, lambda x: x NOT IN ('integer', 'long', 'double'))) = 0 THEN
+      CASE WHEN list_contains(types, 'double') THEN 'double'
+           WHEN list_contains(types, 'long') THEN 'long' ELSE 'integer' END
+    ELSE 'string' END
+FROM t
+UNION ALL
+SELECT DISTINCT 'json_key', name_ || '_' || json_key, 'string' FROM fields
+WHERE json_type(j -> ('$."' || json_key || '"')) NOT IN ('OBJECT', 'ARRAY')"""
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -441,6 +492,9 @@ ORACLE_SQL: dict[str, str] = {
     "undecodable_messages": UNDECODABLE_MESSAGES,
     "decode_topic_messages": DECODE_TOPIC_MESSAGES,
     "ingest_messages_batch": INGEST_MESSAGES_BATCH,
+    "discover_json_keys": DISCOVER_JSON_KEYS,
+    "profile_event_log": PROFILE_EVENT_LOG,
+    "flatten_json_variables": FLATTEN_JSON_VARIABLES,
     "ingest_messages_available_now": INGEST_MESSAGES_BATCH,
     "ingest_messages_continuous": INGEST_MESSAGES_BATCH,
     "result_preview": RESULT_PREVIEW,
