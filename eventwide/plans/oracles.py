@@ -443,6 +443,48 @@ UNION ALL
 SELECT DISTINCT 'json_key', name_ || '_' || json_key, 'string' FROM fields
 WHERE json_type(j -> ('$."' || json_key || '"')) NOT IN ('OBJECT', 'ARRAY')"""
 
+# Date patterns the statements below can read, with a regular expression for the leading text
+# they match and the strptime equivalent.
+DATE_FORMATS = {
+    "yyyy-MM": (r"[0-9]{4}-[0-9]{2}", "%Y-%m"),
+    "yyyy-MM-dd": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    "yyyy-MM-dd HH:mm": (r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M"),
+    "yyyy-MM-dd HH:mm:ss": (r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    "dd.MM.yyyy": (r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "%d.%m.%Y"),
+    "dd.MM.yyyy HH:mm": (r"[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}", "%d.%m.%Y %H:%M"),
+    "yyyyMMdd": (r"[0-9]{8}", "%Y%m%d"),
+}
+
+
+def _parsed_text(value: str, fmt: str) -> str:
+    """Timestamp of the longest leading part of ``value`` matching the row's ``fmt`` (a known pattern)."""
+    cases = " ".join(
+        f"WHEN {fmt} = '{name}' THEN try_strptime(nullif(regexp_extract({value}, '^({rx})', 1), ''), '{py}')"
+        for name, (rx, py) in DATE_FORMATS.items())
+    plain = f"try_strptime(nullif(regexp_extract({value}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), ''), '%Y-%m-%d')"
+    return f"(CASE WHEN {fmt} IS NULL THEN {plain} {cases} END)"
+
+
+_TYPED_LATEST = "WITH " + latest("proc_inst_id_") + """,
+typed AS (
+  SELECT l.*, s.variable_type, s.parse_format,
+         regexp_full_match(l.value, '-?[0-9]+') AND TRY_CAST(l.value AS BIGINT) IS NOT NULL AS is_epoch
+  FROM latest l JOIN var_settings s ON l.name_ = s.variable_name
+)"""
+
+PARSE_DATE_VARIABLES = _TYPED_LATEST + f"""
+SELECT proc_inst_id_, name_, value,
+  CASE WHEN is_epoch THEN DATE '1970-01-01' + TRY_CAST(floor(TRY_CAST(value AS BIGINT) / 86400000.0) AS INTEGER)
+       ELSE CAST({_parsed_text('value', 'parse_format')} AS DATE) END AS value_date
+FROM typed WHERE variable_type = 'date'"""
+
+PARSE_TIMESTAMP_VARIABLES = _TYPED_LATEST + f"""
+SELECT proc_inst_id_, name_, value,
+  CASE WHEN is_epoch THEN TIMESTAMP '1970-01-01' + to_seconds(CAST(trunc(TRY_CAST(value AS HUGEINT) / 1000) AS BIGINT))
+       WHEN parse_format IS NULL THEN NULL
+       ELSE {_parsed_text('value', 'parse_format')} END AS value_ts
+FROM typed WHERE variable_type = 'timestamp'"""
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -494,6 +536,8 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_messages_batch": INGEST_MESSAGES_BATCH,
     "discover_json_keys": DISCOVER_JSON_KEYS,
     "profile_event_log": PROFILE_EVENT_LOG,
+    "parse_date_variables": PARSE_DATE_VARIABLES,
+    "parse_timestamp_variables": PARSE_TIMESTAMP_VARIABLES,
     "flatten_json_variables": FLATTEN_JSON_VARIABLES,
     "ingest_messages_available_now": INGEST_MESSAGES_BATCH,
     "ingest_messages_continuous": INGEST_MESSAGES_BATCH,
