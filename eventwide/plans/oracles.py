@@ -485,6 +485,43 @@ SELECT proc_inst_id_, name_, value,
        ELSE {_parsed_text('value', 'parse_format')} END AS value_ts
 FROM typed WHERE variable_type = 'timestamp'"""
 
+_CAST = _TYPED_LATEST.replace("s.variable_type,", """CASE WHEN s.variable_type = 'float' THEN 'double'
+              WHEN s.variable_type IN ('boolean', 'integer', 'long', 'double', 'date', 'timestamp')
+              THEN s.variable_type ELSE 'string' END AS variable_type,""")
+
+CAST_LATEST_VALUES = _CAST + f""",
+casted AS (
+  SELECT proc_inst_id_, name_, value, variable_type AS type,
+    CASE WHEN variable_type = 'boolean' THEN
+      CASE WHEN value IN ('1', 'true') THEN TRUE WHEN value IN ('0', 'false') THEN FALSE END END AS as_boolean,
+    CASE WHEN variable_type IN ('integer', 'long') THEN
+      TRY_CAST(trunc(TRY_CAST(value AS DECIMAL(38, 9))) AS BIGINT) END AS as_long,
+    CASE WHEN variable_type = 'double' THEN TRY_CAST(value AS DOUBLE) END AS as_double,
+    CASE WHEN variable_type = 'date' THEN
+      CASE WHEN is_epoch THEN DATE '1970-01-01' + TRY_CAST(floor(TRY_CAST(value AS BIGINT) / 86400000.0) AS INTEGER)
+           ELSE CAST({_parsed_text('value', 'parse_format')} AS DATE) END END AS as_date,
+    CASE WHEN variable_type = 'timestamp' THEN
+      CASE WHEN is_epoch THEN TIMESTAMP '1970-01-01' + to_seconds(CAST(trunc(TRY_CAST(value AS HUGEINT) / 1000) AS BIGINT))
+           WHEN parse_format IS NULL THEN NULL
+           ELSE {_parsed_text('value', 'parse_format')} END END AS as_timestamp,
+    CASE WHEN variable_type = 'string' THEN value END AS as_text
+  FROM typed
+)"""
+
+CAST_LATEST_VALUES_ROWS = CAST_LATEST_VALUES + """
+SELECT proc_inst_id_, name_, type, as_boolean, as_long, as_double, as_date, as_timestamp, as_text FROM casted"""
+
+AUDIT_CASTS = CAST_LATEST_VALUES + """
+SELECT name_, min(type) AS type,
+  count(*) FILTER (WHERE value IS NOT NULL AND value <> '') AS n_values,
+  count(*) FILTER (WHERE value IS NOT NULL AND value <> '' AND as_boolean IS NULL AND as_long IS NULL
+                   AND (as_double IS NULL) AND as_date IS NULL AND as_timestamp IS NULL
+                   AND as_text IS NULL) AS n_failed,
+  count(*) FILTER (WHERE value IS NOT NULL AND value <> '' AND as_boolean IS NULL AND as_long IS NULL
+                   AND (as_double IS NULL) AND as_date IS NULL AND as_timestamp IS NULL
+                   AND as_text IS NULL) > 0 AS cast_error
+FROM casted GROUP BY name_"""
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -537,6 +574,8 @@ ORACLE_SQL: dict[str, str] = {
     "discover_json_keys": DISCOVER_JSON_KEYS,
     "profile_event_log": PROFILE_EVENT_LOG,
     "parse_date_variables": PARSE_DATE_VARIABLES,
+    "cast_latest_values": CAST_LATEST_VALUES_ROWS,
+    "audit_casts": AUDIT_CASTS,
     "parse_timestamp_variables": PARSE_TIMESTAMP_VARIABLES,
     "flatten_json_variables": FLATTEN_JSON_VARIABLES,
     "ingest_messages_available_now": INGEST_MESSAGES_BATCH,
