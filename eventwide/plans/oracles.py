@@ -522,6 +522,29 @@ SELECT name_, min(type) AS type,
                    AND as_text IS NULL) > 0 AS cast_error
 FROM casted GROUP BY name_"""
 
+ROOT_PROCESS_INSTANCES = f"""
+WITH RECURSIVE
+ids AS (SELECT DISTINCT proc_inst_id_ AS id FROM proc_hist WHERE {NON_BLANK}),
+parents AS (
+  SELECT proc_inst_id_ AS id, min(super_process_instance_id_) AS parent FROM proc_hist
+  WHERE {NON_BLANK} AND super_process_instance_id_ IS NOT NULL AND super_process_instance_id_ <> ''
+  GROUP BY proc_inst_id_
+),
+walk(id, cur, depth, path, state) AS (
+  SELECT id, id, 0, [id], 'go' FROM ids
+  UNION ALL
+  SELECT w.id, p.parent, w.depth + 1, list_append(w.path, p.parent),
+         CASE WHEN list_contains(w.path, p.parent) THEN 'cycle'
+              WHEN i.id IS NULL THEN 'outside' ELSE 'go' END
+  FROM walk w JOIN parents p ON p.id = w.cur LEFT JOIN ids i ON i.id = p.parent
+  WHERE w.state = 'go'
+),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth DESC) = 1)
+SELECT id AS proc_inst_id_,
+  CASE WHEN state = 'cycle' THEN list_min(list_slice(path, list_position(path, cur), len(path))) ELSE cur END AS root_id,
+  CASE WHEN state = 'cycle' THEN NULL ELSE CAST(depth AS INTEGER) END AS depth
+FROM last"""
+
 RESULT_PREVIEW = f"SELECT * FROM ({AGGREGATE_PROCESS_INSTANCES}) ORDER BY proc_inst_id_ LIMIT 100"
 
 STREAM_INSTANCE_STATES = f"""
@@ -573,6 +596,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_messages_batch": INGEST_MESSAGES_BATCH,
     "discover_json_keys": DISCOVER_JSON_KEYS,
     "profile_event_log": PROFILE_EVENT_LOG,
+    "root_process_instances": ROOT_PROCESS_INSTANCES,
     "parse_date_variables": PARSE_DATE_VARIABLES,
     "cast_latest_values": CAST_LATEST_VALUES_ROWS,
     "audit_casts": AUDIT_CASTS,
