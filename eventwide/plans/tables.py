@@ -340,9 +340,11 @@ def export_variable_snapshot(spark, tables):
     rows = join_history(table(spark, tables, "proc_hist"), table(spark, tables, "var_hist"))
     value = decoded_value()
     is_double = F.col(S.VAR_TYPE) == "double"
-    # Highest revision first; ties go to the smallest value (doubles compared as numbers).
-    key = F.struct((-F.col(S.REV).cast("bigint")).alias("r"),
-                   F.when(is_double, F.col("double_")).alias("d"), value.alias("v"))
+    # Highest revision first; on equal revisions doubles come first, smallest number first,
+    # then the other values by their text.
+    number = F.when(is_double, F.col("double_"))
+    key = F.struct((-F.col(S.REV).cast("bigint")).alias("r"), number.isNull().alias("n"),
+                   number.alias("d"), value.alias("v"))
     return (rows.where(F.col(S.NAME).isNotNull()).groupBy(S.INSTANCE, S.NAME).agg(
         F.when(F.max(F.coalesce(F.col(S.STATE) == "COMPLETED", F.lit(False))), F.lit("COMPLETED"))
         .otherwise(F.lit("ACTIVE")).alias(S.STATE),
