@@ -8,8 +8,10 @@ table of instance states.  Merging takes the maximum of both sides, so it
 is associative and idempotent: re-merging the same rows changes nothing,
 and arrival order does not matter.
 
-Each merge writes a new version folder; keys the new rows do not touch are
-carried over unchanged.
+A snapshot is stored as a base plus deltas.  An upsert appends the partial
+aggregates of the new rows as a delta (work proportional to the new rows;
+untouched keys are never rewritten); readers reduce base and deltas by key;
+compaction folds them into a new base.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from eventwide import schema as S
 from eventwide.functions.columns import as_long, as_number, has_instance, non_empty
 from eventwide.functions.values import decoded_value
 from eventwide.operators.variables import variable_updates
+from eventwide.session import path_exists
 
 
 def _order():
@@ -54,6 +57,19 @@ def merge_partials(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataF
     return v, s
 
 
+def reduce_partials(values: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Key-wise maximum of any number of stacked partial snapshots (one aggregate each).
+
+    The same merge as :func:`merge_partials`, for a snapshot stored as a
+    base plus appended deltas; it reduces map-side, so a hot instance never
+    meets in one task.
+    """
+    v = values.groupBy(S.INSTANCE, S.NAME).agg(F.max("best_value").alias("best_value"),
+                                               F.max("newest").alias("newest"))
+    s = states.groupBy(S.INSTANCE).agg(F.max("completed").alias("completed"))
+    return v, s
+
+
 def snapshot_view(values: DataFrame, states: DataFrame) -> DataFrame:
     """The snapshot as users read it: instance, name, state, value, revision."""
     st = F.when(F.col("completed"), F.lit("COMPLETED")).otherwise(F.lit("ACTIVE"))
@@ -63,16 +79,50 @@ def snapshot_view(values: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def write_snapshot(values: DataFrame, states: DataFrame, folder: str) -> None:
+    """Store a (base) snapshot, replacing what is at ``folder``."""
     values.write.mode("overwrite").parquet(f"{folder}/values")
     states.write.mode("overwrite").parquet(f"{folder}/states")
 
 
+def append_delta(new_events: DataFrame, folder: str, delta: str) -> None:
+    """Upsert: store the partial snapshot of new or late rows as delta ``delta`` beside the base.
+
+    Only keys the rows touch are written; everything else stays as it was.
+    Writing the same delta name again replaces that delta, so a retried
+    upsert does not double-count, and merging by maximum makes re-merging
+    the same rows harmless anyway.
+    """
+    values, states = partial_snapshot(new_events)
+    values.write.mode("overwrite").parquet(f"{folder}/deltas/{delta}/values")
+    states.write.mode("overwrite").parquet(f"{folder}/deltas/{delta}/states")
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(f"{folder}/values"), spark.read.parquet(f"{folder}/states")
+    """The merged snapshot: base and all deltas, reduced by key."""
+    values = spark.read.parquet(f"{folder}/values")
+    states = spark.read.parquet(f"{folder}/states")
+    deltas = f"{folder}/deltas"
+    if path_exists(spark, deltas):
+        values = values.unionByName(spark.read.option("recursiveFileLookup", True)
+                                    .parquet(f"{deltas}/*/values"))
+        states = states.unionByName(spark.read.option("recursiveFileLookup", True)
+                                    .parquet(f"{deltas}/*/states"))
+        return reduce_partials(values, states)
+    return values, states
+
+
+def compact_snapshot(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Fold the base and its deltas into a new base at ``target``."""
+    write_snapshot(*read_snapshot(spark, folder), target)
+    return read_snapshot(spark, target)
 
 
 def upsert_snapshot(spark: SparkSession, stored: str, new_events: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Merge new log rows into the snapshot stored at ``stored``; write the result to ``target``."""
+    """Merge new log rows into the snapshot stored at ``stored``; write the result to ``target``.
+
+    The full rewrite; prefer :func:`append_delta` plus occasional
+    :func:`compact_snapshot` when increments are small.
+    """
     merged = merge_partials(read_snapshot(spark, stored), partial_snapshot(new_events))
     write_snapshot(*merged, target)
     return read_snapshot(spark, target)

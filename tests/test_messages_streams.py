@@ -100,15 +100,23 @@ def test_streamed_state_equals_batch(spark):
 def test_snapshot_upsert_equals_full_recompute_and_is_idempotent(spark):
     folder = work_folder(spark, "test-snapshot")
     events = [var(f"i{i % 4}", f"v{i % 3}", f"x{i}", ts=i % 7, rev=i % 5, id_=f"{i:03d}") for i in range(60)]
-    events += [proc("i1", "COMPLETED", seq=1)]
+    events += [proc("i1", "COMPLETED", seq=1), proc("i9", "ACTIVE", seq=1)]
     ev = log(spark, *events)
     old, new = ev.where(F.col("id_") < "030"), ev.where(F.col("id_") >= "030")
+    full = rows(I.instance_variable_snapshot(ev))
+    # Full rewrite.
     U.write_snapshot(*U.partial_snapshot(old), f"{folder}/v1")
     v2 = U.upsert_snapshot(spark, f"{folder}/v1", new, f"{folder}/v2")
-    full = I.instance_variable_snapshot(ev)
-    assert rows(U.snapshot_view(*v2)) == rows(full)
-    v3 = U.upsert_snapshot(spark, f"{folder}/v2", new, f"{folder}/v3")
-    assert rows(U.snapshot_view(*v3)) == rows(full)
+    assert rows(U.snapshot_view(*v2)) == full
+    assert rows(U.snapshot_view(*U.upsert_snapshot(spark, f"{folder}/v2", new, f"{folder}/v3"))) == full
+    # Base plus deltas: only the new rows are written; a repeated delta changes nothing.
+    U.write_snapshot(*U.partial_snapshot(old), f"{folder}/d")
+    U.append_delta(new, f"{folder}/d", "one")
+    assert rows(U.snapshot_view(*U.read_snapshot(spark, f"{folder}/d"))) == full
+    U.append_delta(new, f"{folder}/d", "again")
+    assert rows(U.snapshot_view(*U.read_snapshot(spark, f"{folder}/d"))) == full
+    compacted = U.compact_snapshot(spark, f"{folder}/d", f"{folder}/c")
+    assert rows(U.snapshot_view(*compacted)) == full
 
 
 def test_sinks_round_trip(spark):
