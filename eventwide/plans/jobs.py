@@ -236,16 +236,21 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     rows = acts.select(S.INSTANCE, S.ACTIVITY, *[c(n) for n in base],
                        F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"))
     compact = rows.unionByName(latest.select(S.INSTANCE, S.ACTIVITY, S.NAME, "value"), allowMissingColumns=True)
-    seq = [as_number(S.SEQUENCE)] if S.SEQUENCE in compact.columns else []
+    # Numbers, state and the variable map only: a hash aggregate.  The order-dependent
+    # "first value" columns go to a second aggregate over the activity rows alone.
     grouped = compact.groupBy(S.INSTANCE, S.ACTIVITY).agg(
         process_state().alias(S.STATE),
         F.min(as_number(S.START)).try_cast("bigint").alias(S.START),
         F.max(as_number(S.END)).try_cast("bigint").alias(S.END),
         F.max(as_number(S.DURATION)).try_cast("bigint").alias(S.DURATION),
+        _variable_entries(with_rev=False).alias(VARS))
+    seq = [as_number(S.SEQUENCE)] if S.SEQUENCE in acts.columns else []
+    with_id = F.col(S.ACTIVITY_ID).isNotNull()
+    order = _order(acts)
+    attributes = acts.groupBy(S.INSTANCE, S.ACTIVITY).agg(
         first_non_empty(S.ACTIVITY_ID, *seq).alias(S.ACTIVITY_ID),
         first_non_empty("activity_type_", *seq).alias("activity_type_"),
-        _variable_entries(with_rev=False).alias(VARS))
-    attributes = attributes_of(acts.where(F.col(S.ACTIVITY_ID).isNotNull()), [S.INSTANCE, S.ACTIVITY], attrs)
+        *[first_non_empty(F.when(with_id, c(a)), *order).alias(a) for a in attrs])
     joined = grouped.join(attributes, [S.INSTANCE, S.ACTIVITY], "left")
     cols = [F.col(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                S.ACTIVITY_ID, "activity_type_")]
