@@ -163,3 +163,18 @@ def test_export_with_a_multi_character_delimiter(spark):
     out = read_history_csv(spark, f"{folder}/export.csv", "||")
     assert out.columns == ["id_", "proc_inst_id_", "name_", "var_type_", "text_", "rev_", "source_"]
     assert rows(out, "id_", "text_", "rev_") == [("p1", " x ", 3), ("p2", "y", 1)]
+
+
+def test_empty_log(spark):
+    from eventwide.operators import instances as I
+    from eventwide.operators import variables as V
+    from eventwide.operators.history import cut_at_activity
+    from eventwide.operators.lineage import root_process_instances
+    ev = log(spark, var("i1", "a", "x")).where("1 = 0")
+    assert J.process_table(ev, SPEC).count() == 0
+    assert J.activity_table(ev, SPEC.with_(level="activity")).count() == 0
+    assert V.latest_process_variables(ev).count() == 0
+    assert cut_at_activity(ev, "x%").count() == 0
+    assert tuple(I.table_counts(ev).collect()[0]) == (0, 0, 0, 0)
+    hist = spark.createDataFrame([], "proc_inst_id_ string, super_process_instance_id_ string")
+    assert root_process_instances(hist).count() == 0
