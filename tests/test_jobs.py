@@ -178,3 +178,17 @@ def test_empty_log(spark):
     assert tuple(I.table_counts(ev).collect()[0]) == (0, 0, 0, 0)
     hist = spark.createDataFrame([], "proc_inst_id_ string, super_process_instance_id_ string")
     assert root_process_instances(hist).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wide_tables_plan_without_python_or_global_sorts(spark):
+    import re
+    ev = small_log(spark)
+    for df in (J.process_table(ev, SPEC), J.activity_table(ev, SPEC.with_(level="activity"))):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        # A global sort prints as "Sort [...], true"; sorts inside aggregates and windows are local.
+        assert not re.search(r"Sort \[[^\]]*\], true", plan)
