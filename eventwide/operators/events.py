@@ -28,6 +28,11 @@ def c(name: str) -> Column:
     return F.col(quote(name))
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def snake_name(name: str) -> str:
     """``processInstanceId`` → ``process_instance_id_``: ``_`` before capitals, lower case, ``_`` appended."""
     return (re.sub(r"([A-Z])", r"_\1", name) + "_").lower()
@@ -209,9 +214,12 @@ def rename_variables(df: DataFrame, mapping: Mapping[str, str] | Iterable[tuple]
 def drop_variable_columns(df: DataFrame, excluded: Iterable[str]) -> DataFrame:
     """Drop columns named by disabled variables, including ``<var>_<key>`` and ``<var>_rev``."""
     excluded = [n for n in excluded if n]
+
     def disabled(col_name: str) -> bool:
         return any(col_name == n or col_name.startswith(n + "_") for n in excluded)
-    return df.select(*[c(n) for n in df.columns if not disabled(n)])
+
+    gone = [n for n in df.columns if disabled(n)]
+    return df.drop(*gone) if gone else df
 
 
 class ColumnCollisionError(ValueError):

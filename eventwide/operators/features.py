@@ -55,15 +55,15 @@ def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
     if not by_var:
         return df
     parsed = {var: f"_json_{i}" for i, var in enumerate(by_var)}
-    staged = df.select("*", *[
-        F.map_from_entries(F.transform(json_fields(c(var)), lambda x: F.struct(x["key"], x["text"])))
-        .alias(parsed[var]) for var in by_var])
-    out = [c(n) for n in df.columns]
+    staged = df.withColumns({
+        parsed[var]: F.map_from_entries(F.transform(json_fields(c(var)), lambda x: F.struct(x["key"], x["text"])))
+        for var in by_var})
     taken = {n.lower() for n in df.columns}
+    fields = {}
     for var, ks in by_var.items():
         for k in ks:
-            out.append(F.element_at(F.col(parsed[var]), F.lit(k)).alias(unique_name(f"{var}_{k}", taken)))
-    return staged.select(*out)
+            fields[unique_name(f"{var}_{k}", taken)] = F.element_at(F.col(parsed[var]), F.lit(k))
+    return staged.withColumns(fields).drop(*parsed.values())
 
 
 def unique_name(name: str, taken: set[str]) -> str:
@@ -102,9 +102,8 @@ def hash_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     for n in names:
         if n not in present:
             log.warning("column %s is configured for hashing but is not a column", n)
-    wanted = set(names) & present
-    return df.select(*[F.sha1(c(n).cast("string")).alias(n) if n in wanted else c(n)
-                       for n in df.columns])
+    wanted = [n for n in df.columns if n in set(names)]
+    return df.withColumns({n: F.sha1(c(n).cast("string")) for n in wanted}) if wanted else df
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, tuple[str, str | None]],
@@ -116,14 +115,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, tuple[str, str | None]],
     their type.
     """
     keep_text = set(keep_text)
-    out = []
-    for n in df.columns:
-        t = types.get(n)
-        if t is None or n in keep_text:
-            out.append(c(n))
-        else:
-            out.append(typed_value(c(n), t[0], t[1]).cast(SPARK_TYPES[t[0]]).alias(n))
-    return df.select(*out)
+    typed = {n: typed_value(c(n), types[n][0], types[n][1]).cast(SPARK_TYPES[types[n][0]])
+             for n in df.columns if n in types and n not in keep_text}
+    return df.withColumns(typed) if typed else df
 
 
 def audit_casts(df: DataFrame, types: Mapping[str, tuple[str, str | None]]) -> DataFrame:

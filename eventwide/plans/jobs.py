@@ -202,13 +202,14 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
                                    [S.INSTANCE], attrs)
     joined = grouped.join(attributes, S.INSTANCE, "left")
 
-    cols = [F.col(S.INSTANCE), F.col(S.STATE), F.col(S.DURATION), *[c(a) for a in attrs]]
+    # One projection written as SQL text: a single call however many variables there are.
+    cols = [E.quote(n) for n in (S.INSTANCE, S.STATE, S.DURATION, *attrs)]
     for n in names:
-        item = F.element_at(F.col(VARS), F.lit(n))
-        cols.append(item["v"].alias(n))
+        item = f"element_at({VARS}, {E.sql_text(n)})"
+        cols.append(f"{item}.v AS {E.quote(n)}")
         if spec.revisions:
-            cols.append(F.coalesce(item["r"], F.lit(0)).cast("bigint").alias(f"{n}_rev"))
-    return _finish(joined.select(*cols), spec, names, keys)
+            cols.append(f"CAST(coalesce({item}.r, 0) AS BIGINT) AS {E.quote(n + '_rev')}")
+    return _finish(joined.selectExpr(*cols), spec, names, keys)
 
 
 def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_400_000) -> DataFrame:
@@ -252,11 +253,10 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
         first_non_empty("activity_type_", *seq).alias("activity_type_"),
         *[first_non_empty(F.when(with_id, c(a)), *order).alias(a) for a in attrs])
     joined = grouped.join(attributes, [S.INSTANCE, S.ACTIVITY], "left")
-    cols = [F.col(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
-                               S.ACTIVITY_ID, "activity_type_")]
-    cols += [c(a) for a in attrs]
-    cols += [F.element_at(F.col(VARS), F.lit(n))["v"].alias(n) for n in names]
-    wide = fill_activity_history(joined.select(*cols), names, bucket_ms=bucket_ms)
+    cols = [E.quote(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
+                                 S.ACTIVITY_ID, "activity_type_", *attrs)]
+    cols += [f"element_at({VARS}, {E.sql_text(n)}).v AS {E.quote(n)}" for n in names]
+    wide = fill_activity_history(joined.selectExpr(*cols), names, bucket_ms=bucket_ms)
     return _finish(wide, spec.with_(revisions=False), names, keys)
 
 
