@@ -87,10 +87,13 @@ def spread(df: DataFrame) -> DataFrame:
     single file.  Large inputs already come in many partitions and are left
     as they are, so this adds no shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
