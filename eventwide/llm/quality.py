@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventwide.llm.words import WORD_PATTERN
+from eventwide.llm.words import WORD_PATTERN, beside, with_text
 
 SEPARATORS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -71,11 +71,11 @@ def repeated_words(sorted_windows: Column) -> Column:
 def quality_columns(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Judge every whole text.
 
-    Returns a row for each row: the key as it is, `n_words`, `word_chars` (characters in words), `n_symbols`,
+    Returns a row for each row: `row` (a struct of the other columns, as they are), `text`, `n_words`, `word_chars` (characters in words), `n_symbols`,
     `n_dup_lines` (lines equal to an earlier one), `n_repeat_words` (words in 5-word windows that occur
     twice or more), `base_failed` (under 10 words, or over a fifth of them repeated), `log_ratio` (mean log-likelihood
     ratio of the text's hashed n-grams between trusted text and the whole corpus) and `kept`: not
-    `base_failed`, and `log_ratio` at least THRESHOLD. A null text counts as empty and so fails. Without
+    `base_failed`, and `log_ratio` at least THRESHOLD. A null text becomes an empty one and so fails. Without
     trusted documents every ratio is 0.
     """
     ratios = F.split(F.lit(",".join(f"{r:.6f}" for r in log_ratios(docs, trusted, key, text))), ",").cast("array<double>")
@@ -86,10 +86,11 @@ def quality_columns(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", te
     covered = F.aggregate(F.transform("repeats", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(F.col("repeats"), i + 1) - at, F.lit(WINDOW)))), F.lit(0), lambda a, n: a + n)
     buckets = F.col("buckets")
     return (
-        docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+        docs.select(beside(docs, text)[0].alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
         .withColumns({"words": words_column(value)})
         .select(
-            "key",
+            "row",
+            "text",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.length(value) - F.length(F.regexp_replace(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -103,5 +104,12 @@ def quality_columns(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", te
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
         .withColumn("log_ratio", F.when(F.size(buckets) > 0, F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(ratios, b)) / F.size(buckets)).otherwise(F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-        .select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio", (~F.col("base_failed") & (F.col("log_ratio") >= THRESHOLD)).alias("kept"))
+        .select("row", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio", (~F.col("base_failed") & (F.col("log_ratio") >= THRESHOLD)).alias("kept"))
     )
+
+
+def good_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that `quality_columns` keeps, with all their columns."""
+    # A row number in the condition keeps the optimizer from copying what `kept` is made of into a filter below.
+    judged = quality_columns(docs, trusted, key, text).withColumn("place", F.monotonically_increasing_id())
+    return with_text(judged.where("kept AND place >= 0"), docs, text, "text")

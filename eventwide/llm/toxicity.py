@@ -153,8 +153,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return model, thresholds
 
 
-def score_toxicity(docs: DataFrame, model: TextCNN, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every whole text from 0 to 1. Returns a row for each row: the key as it is, and `score`. A null text counts as empty."""
+def score_toxicity(docs: DataFrame, model: TextCNN, thresholds: dict[str, float], key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Score every whole text from 0 to 1.
+
+    Returns a row for each row: the key as it is, `score`, and `toxic`, whether the score reaches the threshold of the row's
+    language (0.5 for one without). The language has no part in the score. A null text counts as empty.
+    """
     kind = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -162,6 +166,10 @@ def score_toxicity(docs: DataFrame, model: TextCNN, key: str = "doc_id", text: s
         tables = shared.value.tables()
         for batch in (s for b in batches for s in slices(b)):
             buckets, bounds = word_buckets(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(shared.value.scores(buckets, bounds, tables))], ["key", "score"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["lang"], pa.array(shared.value.scores(buckets, bounds, tables))], ["key", "lang", "score"])
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
+    found = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).mapInArrow(score, f"key {kind}, lang string, score double")
+    threshold = F.lit(0.5)
+    for name, least in thresholds.items():
+        threshold = F.when(F.col("lang") == name, least).otherwise(threshold)
+    return found.select(F.col("key").alias(key), "score", (F.col("score") >= threshold).alias("toxic"))
