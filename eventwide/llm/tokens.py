@@ -24,7 +24,7 @@ from eventwide.llm.words import Texts, slices, span_hashes, string_array, texts_
 #: Characters of unsplit text from which halves are encoded on their own.
 LEAF_CHARS = 256
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: Byte-level tokenizers write a printable byte as its own Latin-1 character, the others as U+0100 onwards.
