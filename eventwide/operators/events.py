@@ -212,13 +212,9 @@ def rename_variables(df: DataFrame, mapping: Mapping[str, str] | Iterable[tuple]
 
 
 def drop_variable_columns(df: DataFrame, excluded: Iterable[str]) -> DataFrame:
-    """Drop columns named by disabled variables, including ``<var>_<key>`` and ``<var>_rev``."""
-    excluded = [n for n in excluded if n]
-
-    def disabled(col_name: str) -> bool:
-        return any(col_name == n or col_name.startswith(n + "_") for n in excluded)
-
-    gone = [n for n in df.columns if disabled(n)]
+    """Drop the columns of disabled variables: exactly ``<var>`` and ``<var>_rev``, whatever else begins alike."""
+    names = {x for n in excluded if n for x in (n, f"{n}_rev")}
+    gone = [n for n in df.columns if n in names]
     return df.drop(*gone) if gone else df
 
 

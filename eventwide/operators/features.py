@@ -23,12 +23,12 @@ def json_keys_long(df: DataFrame, name_col: str, value_col: str) -> DataFrame:
     return (f.where(F.col("f.scalar")).select(S.NAME, F.col("f.key").alias("json_key")).distinct())
 
 
-def discover_json_keys(df: DataFrame, columns: Sequence[str], limit: int = 10_000) -> list[tuple[str, str]]:
+def discover_json_keys(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
     """Top-level scalar keys of JSON objects in wide ``columns``, as sorted (column, key) pairs.
 
     The columns are unpivoted into one (name, value) stream, parsed once and
-    reduced to distinct pairs on the cluster; only that schema-sized list
-    reaches the driver, capped at ``limit``.
+    reduced to distinct pairs on the cluster.  Only that list reaches the
+    driver; it is as long as the columns it will give.
     """
     columns = [n for n in columns if n in df.columns]
     if not columns:
@@ -36,10 +36,7 @@ def discover_json_keys(df: DataFrame, columns: Sequence[str], limit: int = 10_00
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("n"), c(n).cast("string").alias("v")) for n in columns])).alias("e"))
     pairs = json_keys_long(long.select("e.n", "e.v"), "n", "v")
-    rows = pairs.orderBy(S.NAME, "json_key").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} JSON keys found; give them in the spec instead")
-    return [(r[0], r[1]) for r in rows]
+    return sorted((r[0], r[1]) for r in pairs.collect())
 
 
 def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:

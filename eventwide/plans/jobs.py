@@ -38,15 +38,23 @@ from eventwide.sources.sinks import write_csv, write_event_log, write_parquet
 VARS = "_vars"
 
 
-def prepare_events(events: DataFrame, spec: Spec) -> DataFrame:
-    """The row and column steps every processing job starts with."""
+def selected_events(events: DataFrame, spec: Spec) -> DataFrame:
+    """The rows a job is about, before its variables are chosen and renamed."""
     ev = E.filter_definition(events, spec.definition_id)
     if spec.marker:
         ev = cut_at_activity(ev, spec.marker)
     ev = E.filter_rows(ev, spec.query)
-    ev = E.remove_columns(ev, spec.removed_columns)
-    ev = E.filter_variables(ev, spec.excluded_variables)
-    return E.rename_variables(ev, spec.renames)
+    return E.remove_columns(ev, spec.removed_columns)
+
+
+def chosen_variables(events: DataFrame, spec: Spec) -> DataFrame:
+    """The events without updates of disabled variables, and with renamed ones."""
+    return E.rename_variables(E.filter_variables(events, spec.excluded_variables), spec.renames)
+
+
+def prepare_events(events: DataFrame, spec: Spec) -> DataFrame:
+    """The row and column steps every processing job starts with."""
+    return chosen_variables(selected_events(events, spec), spec)
 
 
 def with_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -63,26 +71,19 @@ def attribute_columns(events: DataFrame, level: str = "process") -> list[str]:
     return [n for n in events.columns if n not in skip]
 
 
-def discover_variables(latest: DataFrame, limit: int,
-                       json_keys: bool = True) -> tuple[list[str], list[tuple[str, str]]]:
+def discover_variables(latest: DataFrame, json_keys: bool = True) -> tuple[list[str], list[tuple[str, str]]]:
     """Sorted variable names, and their JSON keys, from the reduced latest rows in one pass.
 
-    Only this schema-sized result reaches the driver; each list is capped
-    at ``limit`` and too many names raise instead of widening without bound.
+    Only this result reaches the driver.  It is as long as the table gets
+    columns; data with endless JSON keys is served by giving ``json_keys``.
     """
     if json_keys:
         fields = F.explode_outer(F.filter(json_fields(F.col("value")), lambda f: f["scalar"]))
         pairs = latest.select(S.NAME, fields.alias("f")).select(S.NAME, F.col("f.key").alias("k"))
     else:
         pairs = latest.select(S.NAME, F.lit(None).cast("string").alias("k"))
-    # A name without keys gives one row, a JSON variable one row per key plus at most one more.
-    cap = 3 * limit
-    rows = pairs.distinct().orderBy(S.NAME, "k").limit(cap + 1).collect()
-    names = sorted({r[0] for r in rows})
-    keys = [(r[0], r[1]) for r in rows if r[1] is not None]
-    if len(rows) > cap or len(names) > limit or len(keys) > limit:
-        raise ValueError(f"more than {limit} variables or JSON keys; exclude some or raise the limit")
-    return names, keys
+    rows = pairs.distinct().collect()
+    return sorted({r[0] for r in rows}), sorted((r[0], r[1]) for r in rows if r[1] is not None)
 
 
 def _order(df: DataFrame) -> list[Column]:
@@ -120,7 +121,8 @@ def _variable_entries(with_rev: bool) -> Column:
 
 def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], keys: Sequence[tuple[str, str]]) -> DataFrame:
     """JSON fields, disabled-variable columns, hashing, casting and safe names."""
-    wide = X.flatten_json(wide, keys)
+    disabled = set(spec.excluded_variables)
+    wide = X.flatten_json(wide, [k for k in keys if k[0] not in disabled])
     wide = E.drop_variable_columns(wide, spec.excluded_variables)
     hashed = [n for n in spec.hashed_columns if n in wide.columns]
     wide = X.hash_columns(wide, spec.hashed_columns)
@@ -146,7 +148,7 @@ def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[DataFrame, list[str]
     if spec.variable_names is not None and spec.json_keys is not None:
         return latest, sorted(spec.variable_names), list(spec.json_keys)
     latest = cut_lineage(latest)
-    names, keys = discover_variables(latest, spec.max_variables, json_keys=spec.json_keys is None)
+    names, keys = discover_variables(latest, json_keys=spec.json_keys is None)
     if spec.json_keys is not None:
         keys = list(spec.json_keys)
     if spec.variable_names is not None:
@@ -171,7 +173,11 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     variable map; attributes are aggregated separately over lifecycle rows
     only (few per instance) and joined back on the instance.
     """
-    ev = with_columns(prepare_events(events, spec), (S.STATE, S.DURATION, S.SOURCE, S.START))
+    needed = (S.STATE, S.DURATION, S.SOURCE, S.START)
+    selected = with_columns(selected_events(events, spec), needed)
+    ev = chosen_variables(selected, spec)
+    # Attributes belong to the instance, so a row filter that keeps only some of its rows leaves them alone.
+    described = with_columns(selected_events(events, spec.with_(query=None)), needed) if spec.query else selected
     attrs = attribute_columns(ev)
     latest, names, keys = _names_and_keys(V.latest_process_variables(ev), spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.STATE, S.DURATION] + names
@@ -179,14 +185,17 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
 
     inst = has_instance()
     process_row = F.col(S.SOURCE) == S.PROCESS_INSTANCE
-    # Every instance of the log gets a row: lifecycle and activity rows take part (variables come
-    # reduced through the latest values); a variable row counts for the state only if it says COMPLETED.
-    rows = ev.where(inst & ((F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.SOURCE).isNull()
+    # Lifecycle and activity rows take part (variables come reduced through the latest values); a variable
+    # row counts for the state only if it says COMPLETED, and for the duration only if every row has it.
+    rows = ev.where(inst & (F.lit(every_row_has_attributes) | (F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.SOURCE).isNull()
                             | F.col(S.NAME).isNull() | (F.col(S.STATE) == "COMPLETED"))).select(
-        S.INSTANCE, S.STATE, F.when(process_row, c(S.DURATION)).alias(S.DURATION),
+        S.INSTANCE, S.STATE,
+        F.when(process_row | F.lit(every_row_has_attributes), c(S.DURATION)).alias(S.DURATION),
         F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("bigint").alias("rev"))
     compact = rows.unionByName(latest.select(S.INSTANCE, S.NAME, "value", "rev"), allowMissingColumns=True)
+    # An instance has a row even if all that it has are updates of disabled variables.
+    compact = compact.unionByName(selected.where(inst).select(S.INSTANCE).distinct(), allowMissingColumns=True)
     state = F.lit("ACTIVE") if spec.stateless else process_state()
     grouped = compact.groupBy(S.INSTANCE).agg(
         state.alias(S.STATE),
@@ -194,11 +203,11 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
         _variable_entries(spec.revisions).alias(VARS))
 
     if every_row_has_attributes:
-        attributes = attributes_of(ev.where(inst), [S.INSTANCE], attrs)
+        attributes = attributes_of(described.where(inst), [S.INSTANCE], attrs)
     elif spec.stateless:
-        attributes = attributes_of(ev.where(inst), [S.INSTANCE], attrs, fallback=F.col(S.NAME).isNull())
+        attributes = attributes_of(described.where(inst), [S.INSTANCE], attrs, fallback=F.col(S.NAME).isNull())
     else:
-        attributes = attributes_of(ev.where(inst & process_row & F.col(S.STATE).isNotNull()),
+        attributes = attributes_of(described.where(inst & process_row & F.col(S.STATE).isNotNull()),
                                    [S.INSTANCE], attrs)
     joined = grouped.join(attributes, S.INSTANCE, "left")
 

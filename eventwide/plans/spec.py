@@ -60,7 +60,6 @@ class Spec:
     prediction_variables: tuple[str, ...] = ()
     json_keys: tuple[tuple[str, str], ...] | None = None
     variable_names: tuple[str, ...] | None = None
-    max_variables: int = 10_000
 
     def with_(self, **kw) -> "Spec":
         return replace(self, **kw)

@@ -80,22 +80,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all task slots when it arrives in fewer partitions.
-
-    For CPU-heavy per-row work (JSON parsing) on small inputs, such as a
-    single file.  Large inputs already come in many partitions and are left
-    as they are, so this adds no shuffle at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

@@ -20,6 +20,16 @@ from eventwide import schema as S
 from eventwide.sources.messages import decode_messages, messages_to_event_log, undecodable_messages
 
 BATCH = "ingest_batch"
+#: The id that a streaming query keeps in its checkpoint: batch numbers are only unique within it.
+QUERY = "ingest_query"
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that hands over this micro-batch."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("this writer works within a streaming query only")
+    return found
 
 
 def read_event_stream(spark: SparkSession, brokers: str, level: str = "process",
@@ -54,10 +64,10 @@ def read_message_files(spark: SparkSession, folder: str, pattern: str = "*.parqu
     return reader.parquet(folder)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: Iterable[str]) -> None:
-    (df.withColumn(BATCH, F.lit(batch_id))
+def _write_batch(df: DataFrame, path: str, query: str, batch_id: int, partitions: Iterable[str]) -> None:
+    (df.withColumns({QUERY: F.lit(query), BATCH: F.lit(batch_id)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, BATCH).parquet(path))
+     .partitionBy(*partitions, QUERY, BATCH).parquet(path))
 
 
 def ingest_batch_writer(log_path: str, quarantine_path: str | None, topics: Iterable[str] = S.TOPICS):
@@ -67,9 +77,9 @@ def ingest_batch_writer(log_path: str, quarantine_path: str | None, topics: Iter
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch, topics).persist()
         try:
-            _write_batch(messages_to_event_log(batch, topics, decoded=decoded), log_path, batch_id, [S.SOURCE])
+            _write_batch(messages_to_event_log(batch, topics, decoded=decoded), log_path, query_id(batch), batch_id, [S.SOURCE])
             if quarantine_path:
-                _write_batch(undecodable_messages(batch, topics, decoded=decoded), quarantine_path, batch_id, [])
+                _write_batch(undecodable_messages(batch, topics, decoded=decoded), quarantine_path, query_id(batch), batch_id, [])
         finally:
             decoded.unpersist()
 
@@ -106,8 +116,8 @@ def ingest_continuously(messages: DataFrame, log_path: str, checkpoint: str,
 
 
 def read_ingested_log(spark: SparkSession, log_path: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The event log written by a stream ingest, without the batch bookkeeping column."""
-    df = spark.read.parquet(log_path).drop(BATCH)
+    """The event log written by a stream ingest, without the bookkeeping columns."""
+    df = spark.read.parquet(log_path).drop(QUERY, BATCH)
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -2,9 +2,9 @@
 
 Streaming aggregations keep their state in the checkpointed state store and
 emit changed keys each micro-batch (update mode).  ``foreachBatch`` writes
-those changes into partitions named by the batch id with dynamic overwrite,
-so a replayed batch replaces its own output.  The current state of a key is
-its row from the highest batch, which :func:`current_rows` selects with one
+those changes into partitions named by the query and batch ids with dynamic
+overwrite, so a replayed batch replaces its own output and no other query's.
+The current state of a key is the row written last, which :func:`current_rows` selects with one
 partial/final aggregate.
 
 All aggregates are commutative maxima and counts, so arrival order and late
@@ -13,6 +13,7 @@ rows do not change the result.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventwide import schema as S
 from eventwide.functions.columns import as_number, has_instance, process_state
 from eventwide.operators.variables import latest_process_variables
+from eventwide.streaming.ingest import QUERY, query_id
 
 BATCH = "state_batch"
+WRITTEN = "state_written"
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet") -> DataFrame:
@@ -41,8 +44,9 @@ def instance_state_updates(events: DataFrame) -> DataFrame:
 
 def _writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+        made = {WRITTEN: F.lit(time.time_ns()), QUERY: F.lit(query_id(batch)), BATCH: F.lit(batch_id)}
+        (batch.withColumns(made).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(QUERY, BATCH).parquet(path))
     return write
 
 
@@ -58,8 +62,8 @@ def start_state_stream(updates: DataFrame, path: str, checkpoint: str, available
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The latest written row of each key."""
     df = spark.read.parquet(path)
-    values = [n for n in df.columns if n not in keys and n != BATCH]
-    newest = F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(n) for n in values]))
+    values = [n for n in df.columns if n not in keys and n not in (WRITTEN, QUERY, BATCH)]
+    newest = F.max(F.struct(F.col(WRITTEN).alias("_b"), *[F.col(n) for n in values]))
     return (df.groupBy(*keys).agg(newest.alias("_n"))
             .select(*keys, *[F.col("_n")[n].alias(n) for n in values]))
 

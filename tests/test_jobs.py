@@ -110,6 +110,30 @@ def test_csv_export_to_process_table(spark):
     assert got["p1"]["note"] is None and got["p1"]["note_rev"] == 1
 
 
+def test_export_rows_give_durations(spark):
+    folder = work_folder(spark, "test-durations")
+    lines = ["id_;proc_inst_id_;duration_;state_;id_;proc_inst_id_;name_;var_type_;rev_;text_;long_;double_;text2_", "p1;p1;4000;COMPLETED;v1;p1;note;string;0;a;;;", "p2;p2;70;ACTIVE;v2;p2;note;string;0;b;;;"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    out = J.csv_process_table(spark, folder, ";")
+    assert {(r["proc_inst_id_"], r["duration_"]) for r in out.collect()} == {("p1", 4000), ("p2", 70)}
+
+
+def test_disabling_a_variable_keeps_names_that_begin_alike(spark):
+    ev = log(spark, proc("i1", "ACTIVE", start=1, start_user_id_="u1"), var("i1", "claim", "x"), var("i1", "claim_amount", "y"), var("i1", "start", "z"), var("i2", "claim", "x"))
+    off = tuple(VariableSetting(n, "string", use=False) for n in ("claim", "start"))
+    out = J.process_table(ev, Spec(variables=off))
+    got = {r["proc_inst_id_"]: r for r in out.collect()}
+    assert {"claim_amount", "claim_amount_rev", "start_user_id_"} <= set(out.columns) and not {"claim", "claim_rev", "start"} & set(out.columns)
+    assert got["i1"]["claim_amount"] == "y" and got["i1"]["start_user_id_"] == "u1"
+    assert set(got) == {"i1", "i2"}  # i2 has updates of a disabled variable alone
+
+
+def test_a_row_filter_leaves_attributes_alone(spark):
+    ev = log(spark, proc("i1", "ACTIVE", start=1, business_key_="BK"), var("i1", "a", "x"), proc("i2", "ACTIVE", start=1))
+    out = J.process_table(ev, Spec(query="source_ = 'variableUpdate'")).collect()
+    assert [(r["proc_inst_id_"], r["business_key_"], r["a"]) for r in out] == [("i1", "BK", "x")]
+
+
 def test_prediction_rows_match_training_names(spark):
     rows_ = spark.createDataFrame(
         [(1, "i1", "12.5", "true", '{"name": "a", "age": 3}', "Jane"), (2, "i2", "n/a", None, "bad", None)],

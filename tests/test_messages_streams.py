@@ -83,6 +83,15 @@ def test_available_now_ingest_matches_batch_and_restarts_without_repeats(spark):
     assert rows(quarantined) == rows(M.undecodable_messages(spark.read.parquet(src)).select("msg_offset", "reason"))
 
 
+def test_two_ingests_into_one_log_keep_each_other(spark):
+    folder = work_folder(spark, "test-two-ingests")
+    for i, part in enumerate((SAMPLE[:4], SAMPLE[4:])):
+        messages(spark, part).write.parquet(f"{folder}/in{i}")
+        G.drain_stream(G.read_message_files(spark, f"{folder}/in{i}"), f"{folder}/log", f"{folder}/ckpt{i}")
+    both = spark.read.parquet(f"{folder}/in0", f"{folder}/in1")
+    assert rows(G.read_ingested_log(spark, f"{folder}/log", M.event_log_columns())) == rows(M.messages_to_event_log(both))
+
+
 def test_streamed_state_equals_batch(spark):
     folder = work_folder(spark, "test-state")
     ev = log(spark, proc("i1", "ACTIVE", start=1), var("i1", "a", "x", ts=5), var("i1", "a", "y", ts=3),
