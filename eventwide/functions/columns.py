@@ -51,7 +51,9 @@ def as_number(c) -> Column:
 
 def as_long(c) -> Column:
     """Integer text as a long; decimal text truncated toward zero; else NULL."""
-    return try_cast(try_cast(col(c).cast("string"), "decimal(38,9)"), "bigint")
+    # A decimal cast rounds, so what is beyond its nine places goes before.
+    text = F.regexp_replace(col(c).cast("string"), r"(\.[0-9]{9})[0-9]+\s*\z", "$1")
+    return try_cast(try_cast(text, "decimal(38,9)"), "bigint")
 
 
 def is_long(c) -> Column:
@@ -60,7 +62,7 @@ def is_long(c) -> Column:
     False, never NULL, for anything else (spaces, decimals, empty text, NULL).
     """
     t = col(c).cast("string")
-    return F.coalesce(t.rlike(r"^-?[0-9]+$") & try_cast(t, "bigint").isNotNull(), F.lit(False))
+    return F.coalesce(t.rlike(r"^-?[0-9]+\z") & try_cast(t, "bigint").isNotNull(), F.lit(False))
 
 
 def epoch_seconds(c) -> Column:

@@ -55,7 +55,14 @@ def to_integer(value) -> Column:
 
 
 def to_double(value) -> Column:
-    return try_cast(col(value).cast("string"), "double")
+    text = col(value).cast("string")
+    # Spark also reads the type suffixes of Java literals, as in 12d; here they are no number.
+    return F.when(~text.rlike(r"(?i)[0-9.][df]\s*\z"), try_cast(text, "double"))
+
+
+def is_epoch(text: Column) -> Column:
+    """True for an optionally signed integer that fits 64 bits; unlike :func:`is_long`, the sign may be ``+``."""
+    return is_long(F.regexp_replace(text, r"^\+(?=[0-9])", ""))
 
 
 # Largest epoch second a timestamp can hold (microseconds within a signed 64-bit integer).
@@ -115,7 +122,7 @@ def to_date_value(value, fmt: str | None = None) -> Column:
     else:
         text = F.regexp_extract(v, r"^(\d{4}-\d{2}-\d{2})", 1)
         from_text = F.to_date(F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd")))
-    return F.when(is_long(v), from_epoch).otherwise(from_text)
+    return F.when(is_epoch(v), from_epoch).otherwise(from_text)
 
 
 def to_timestamp_value(value, fmt: str | None = None) -> Column:
@@ -137,7 +144,7 @@ def to_timestamp_value(value, fmt: str | None = None) -> Column:
         wall = F.try_to_timestamp(v)
     # Parsed wall-clock times mean UTC, whatever the session time zone is.
     utc = F.from_utc_timestamp(wall, F.current_timezone())
-    return F.when(is_long(v), from_epoch).otherwise(utc)
+    return F.when(is_epoch(v), from_epoch).otherwise(utc)
 
 
 def typed_value(value, type_name: str, fmt: str | None = None) -> Column:

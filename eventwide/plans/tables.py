@@ -467,6 +467,16 @@ def ingest_messages_batch(spark, tables):
     return spark.read.parquet(f"{target}/event_log").select(*M.event_log_columns())
 
 
+def merge_event_logs(spark, tables):
+    """Append the ingested messages to a log with other columns, and read both back as one log."""
+    logs = [table(spark, tables, "event_log"), ingest_messages_batch(spark, tables)]
+    target = work_folder(spark, "merged-log")
+    for log in logs:
+        K.write_event_log(E.stringify_columns(log), target)
+    columns = dict.fromkeys(n for log in logs for n in log.columns)
+    return K.read_event_log(spark, target).select(*columns)
+
+
 def _message_stream(spark, tables):
     return G.read_message_files(spark, tables, "messages.parquet")
 

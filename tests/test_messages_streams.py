@@ -140,3 +140,12 @@ def test_sinks_round_trip(spark):
     back = K.read_csv_result(spark, target, "|")
     assert rows(back) == [("i1", " spaced ", None, "5"), ("i2", "", "x|y", None)]
     assert len([f for f in os.listdir(f"{target}/result/csv".removeprefix("file:")) if f.endswith(".csv")]) == 1
+
+
+def test_merged_logs_keep_all_rows_and_columns(spark, sf001):
+    from eventwide.plans import tables
+
+    merged, first, second = tables.merge_event_logs(spark, sf001), tables.table(spark, sf001, "event_log"), tables.ingest_messages_batch(spark, sf001)
+    assert set(merged.columns) == {*first.columns, *second.columns} and {t for _, t in merged.dtypes} == {"string"}
+    wanted = first.unionByName(second, allowMissingColumns=True).select(*merged.columns)
+    assert merged.exceptAll(wanted).isEmpty() and wanted.exceptAll(merged).isEmpty()

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventwide.functions.columns import epoch_seconds, is_long
+from eventwide.functions.columns import as_long, epoch_seconds, is_long
 from eventwide.functions.jsonfields import json_fields
-from eventwide.functions.values import format_prefix_regex, to_date_value, to_timestamp_value, typed_value
+from eventwide.functions.values import format_prefix_regex, to_date_value, to_double, to_timestamp_value, typed_value
 from eventwide.operators import features as X
 
 
@@ -97,3 +97,10 @@ def test_audit_casts_keeps_failed_columns_raw(spark):
     assert out.columns == ["a", "a_casted", "a_castresult", "b", "b_casted", "b_castresult"]
     got = [tuple(r) for r in out.select("a", "a_casted", "a_castresult").collect()]
     assert got == [("1", 1, ""), ("n/a", None, "CAST_ERROR?"), ("", None, "")]
+
+
+def test_numbers_in_other_notations(spark):
+    df = spark.createDataFrame([("+86400000",), ("12d",), ("123\n",), ("1.5",)], "v string")
+    assert one(spark, as_long, "1.9999999999") == 1 and one(spark, as_long, "-1.9999999999") == -1
+    got = df.select(to_date_value("v").cast("string"), to_double("v"), is_long("v")).collect()
+    assert [tuple(r) for r in got] == [("1970-01-02", 86400000.0, False), (None, None, False), (None, 123.0, False), (None, 1.5, False)]
