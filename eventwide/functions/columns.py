@@ -100,14 +100,9 @@ def first_non_empty(value, *order) -> Column:
     return F.min(F.when(non_empty(value), key))["v"]
 
 
-def newest_key(ts=S.TIMESTAMP, seq=S.SEQUENCE, rev=S.REV) -> list[Column]:
-    """Fields ordering variable updates from oldest to newest (NULL keys lowest)."""
-    return [as_number(ts).alias("ts"), as_number(seq).alias("seq"), as_number(rev).alias("rev")]
-
-
 def register_sql_functions(spark) -> None:
     """Make ``is_long`` and ``epoch_seconds`` callable inside SQL predicates (temporary functions)."""
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION is_long(x STRING) RETURNS BOOLEAN
-                 RETURN coalesce(x RLIKE '^-?[0-9]+$' AND try_cast(x AS BIGINT) IS NOT NULL, false)""")
+                 RETURN coalesce(x RLIKE '^-?[0-9]+\\\\z' AND try_cast(x AS BIGINT) IS NOT NULL, false)""")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION epoch_seconds(x STRING) RETURNS BIGINT
                  RETURN CASE WHEN is_long(x) THEN CAST(try_cast(x AS DECIMAL(20, 0)) / 1000 AS BIGINT) END""")

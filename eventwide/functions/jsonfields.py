@@ -1,9 +1,12 @@
 """Top-level fields of JSON-valued variables.
 
-A value counts as JSON only when it parses as an object without repeated
+A value counts as JSON only when the whole text is an object without repeated
 keys.  The kind of each field (scalar or nested) comes from the parsed
-variant; the text comes from a string map, which keeps numbers as written
-(``150.0`` stays ``150.0``, whereas a variant would print ``150``).
+variant; the text comes from a string map.
+
+Spark's parsers stop after the first value and re-render numbers (``1.50``
+becomes ``1.5``).  :func:`in_array` makes trailing text visible, and
+:func:`quote_decimals` keeps numbers as written.
 """
 
 from __future__ import annotations
@@ -13,6 +16,28 @@ from pyspark.sql import functions as F
 
 from eventwide.functions.columns import col
 
+#: Standard JSON only: the parser would otherwise accept ``{'a': NaN}``.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: Whatever precedes the next decimal or exponent number (marks, words, whole strings, integers), then that
+#: number.  Possessive repeats neither backtrack nor recurse, however long the text is.
+DECIMAL_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.eE0-9]))*+)'
+                  r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])')
+
+
+def quote_decimals(text: Column) -> Column:
+    """JSON text with its decimal and exponent numbers turned into strings, which parsers keep as written."""
+    return F.regexp_replace(text, DECIMAL_NUMBER, '$1"$2"')
+
+
+def in_array(text: Column, last: str) -> Column:
+    """JSON text as the first item of an array that ends with ``last``.
+
+    The array has exactly two items when the text is one JSON value and
+    nothing else; anything after the value gives more, fewer or no items.
+    """
+    return F.concat(F.lit("["), text, F.lit(f",{last}]"))
+
 
 def json_fields(value) -> Column:
     """``array<struct<key, scalar, text>>`` of an object's top-level fields.
@@ -23,8 +48,10 @@ def json_fields(value) -> Column:
     objects and arrays.
     """
     v = col(value).cast("string")
-    as_variant = F.try_variant_get(F.try_parse_json(v), "$", "map<string,variant>")
-    as_text = F.from_json(v, "map<string,string>")
+    items = F.try_variant_get(F.try_parse_json(in_array(v, "0")), "$", "array<variant>")
+    as_variant = F.try_variant_get(F.get(F.filter(F.array(items), lambda a: F.size(a) == 2), F.lit(0))[0],
+                                   "$", "map<string,variant>")
+    as_text = F.from_json(quote_decimals(v), "map<string,string>", STRICT)
     # Both maps are evaluated once and walked together; referring to them from
     # inside a per-key lambda would parse the text again for every key.
     fields = F.map_zip_with(as_variant, as_text, lambda k, kind, text: F.struct(

@@ -115,8 +115,8 @@ def sanitize_column_names(spark, tables):
 
 def hash_columns(spark, tables):
     ev = event_log(spark, tables)
-    names = [n for n in settings(spark, tables).hashed_columns if n in ev.columns]
-    return X.hash_columns(ev, names).select("id_", *[E.c(n) for n in names])
+    names = settings(spark, tables).hashed_columns
+    return X.hash_columns(ev, names).select("id_", *[E.c(n) for n in names if n in ev.columns])
 
 
 # Variables ----------------------------------------------------------------------------
@@ -204,13 +204,17 @@ def _by_name(configured, make):
 
 
 def cast_latest_values(spark, tables):
+    return _cast_latest(spark, tables).drop("value")
+
+
+def _cast_latest(spark, tables):
     latest, configured = _configured_latest(spark, tables)
     v = F.col("value")
     type_col = _by_name(configured, lambda t, f: F.lit(t))
     targets = {"as_boolean": ("boolean", "boolean"), "as_long": (("integer", "long"), "bigint"),
                "as_double": ("double", "double"), "as_date": ("date", "date"),
                "as_timestamp": ("timestamp", "timestamp"), "as_text": ("string", "string")}
-    cols = [S.INSTANCE, S.NAME, type_col.alias("type")]
+    cols = [S.INSTANCE, S.NAME, "value", type_col.alias("type")]
     for out, (accepted, spark_type) in targets.items():
         accepted = accepted if isinstance(accepted, tuple) else (accepted,)
         e = _by_name(configured, lambda t, f: typed_value(v, "long" if t == "integer" else t, f)
@@ -234,13 +238,11 @@ def parse_timestamp_variables(spark, tables):
 
 
 def audit_casts(spark, tables):
-    cast = cast_latest_values(spark, tables)
+    cast = _cast_latest(spark, tables)
     typed = F.coalesce(*[F.col(n).cast("string") for n in
                          ("as_boolean", "as_long", "as_double", "as_date", "as_timestamp", "as_text")])
     filled = non_empty("value")
-    latest, _ = _configured_latest(spark, tables)
-    joined = cast.join(latest.select(S.INSTANCE, S.NAME, "value"), [S.INSTANCE, S.NAME])
-    return (joined.groupBy(S.NAME).agg(
+    return (cast.groupBy(S.NAME).agg(
         F.first("type").alias("type"),
         F.count_if(filled).alias("n_values"),
         F.count_if(filled & typed.isNull()).alias("n_failed"))
@@ -299,7 +301,7 @@ def cut_history_at_marker(spark, tables):
 def fill_activity_history_job(spark, tables):
     ev = event_log(spark, tables)
     acts = I.aggregate_activity_instances(ev).select(S.INSTANCE, S.ACTIVITY, S.START)
-    latest = V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull())
+    latest = V.latest_activity_variables(ev.where(F.col(S.NAME).isin(*FILLED) & F.col(S.ACTIVITY).isNotNull()))
     wide = V.pivot_variables(latest, [S.INSTANCE, S.ACTIVITY], FILLED, revisions=False)
     joined = acts.join(wide, [S.INSTANCE, S.ACTIVITY], "left")
     return fill_activity_history(joined, FILLED).select(S.INSTANCE, S.ACTIVITY, S.START, *FILLED)

@@ -16,47 +16,39 @@ from pyspark.sql import types as T
 
 from eventwide import schema as S
 from eventwide.functions.columns import has_instance, is_long, try_cast
+from eventwide.functions.jsonfields import STRICT, in_array, quote_decimals
 from eventwide.operators.events import normalized_name
 
 RAW = "_raw"
-CORRUPT = "_corrupt"
+AS_WRITTEN = "_as_written"
 
 
 def message_schema(topics: Iterable[str] = S.TOPICS) -> T.StructType:
-    fields = [T.StructField(f, T.StringType()) for f in S.all_topic_fields(tuple(topics))]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-
-
-def _parsed(value: Column, topics: Iterable[str]) -> Column:
-    return F.from_json(value, message_schema(topics),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_json_object(value: Column) -> Column:
-    """True when the text is well-formed JSON with an object at the top level.
-
-    Parsed with a schema-free string map, which accepts repeated keys (valid
-    JSON) but not arrays, scalars or truncated text.
-    """
-    parsed = F.from_json(value, "map<string,string>", {"mode": "PERMISSIVE"})
-    return F.coalesce(value.rlike(r"^\s*\{") & parsed.isNotNull(), F.lit(False))
+    return T.StructType([T.StructField(f, T.StringType()) for f in S.all_topic_fields(tuple(topics))])
 
 
 def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
-                    topic_col: str = "topic", value_col: str = "value") -> DataFrame:
+                    topic_col: str = "topic", value_col: str = "value", own_fields: bool = True) -> DataFrame:
     """Messages as rows of text fields (original camelCase names) plus ``_valid``.
 
-    A field outside the message's own topic is NULL even if the message
-    carries it.
+    Strings and numbers are kept as written.  With ``own_fields``, a field
+    outside the message's own topic is NULL even if the message carries it.
+    ``_valid`` is true when the whole text is one JSON object.
     """
     topics = tuple(topics)
-    parsed = messages.withColumn(RAW, _parsed(F.col(value_col), topics))
+    value, fields = F.col(value_col), message_schema(topics)
+    # Only messages with decimal numbers are parsed a second time, to keep those as written.
+    parsed = messages.withColumns({
+        RAW: F.from_json(in_array(value, "{}"), T.ArrayType(fields), STRICT),
+        AS_WRITTEN: F.from_json(F.nullif(quote_decimals(value), value), fields, STRICT)})
     out = [F.col(n) for n in messages.columns]
     for field in S.all_topic_fields(topics):
+        text, written = F.get(F.col(RAW), F.lit(0))[field], F.col(AS_WRITTEN)[field]
+        # Objects and arrays come from the unquoted parse.
+        text = F.when(written.isNull() | text.rlike(r"^[\[{]"), text).otherwise(written)
         owners = [t for t in topics if field in S.TOPIC_FIELDS[t]]
-        out.append(F.when(F.col(topic_col).isin(*owners), F.col(RAW)[field]).alias(field))
-    # One parse serves both: text that is not a JSON object lands in the corrupt-record field.
-    valid = F.col(RAW).isNotNull() & F.col(RAW)[CORRUPT].isNull() & F.col(value_col).rlike(r"^\s*\{")
+        out.append((F.when(F.col(topic_col).isin(*owners), text) if own_fields else text).alias(field))
+    valid = (F.size(RAW) == 2) & value.rlike(r"^\s*\{")
     out.append(F.coalesce(valid, F.lit(False)).alias("_valid"))
     return parsed.select(*out)
 
@@ -69,8 +61,9 @@ def decode_topic_messages(messages: DataFrame) -> DataFrame:
     """Valid messages as typed rows with the engine's field names, tagged with topic and offset.
 
     Integers may arrive as numbers or numeric strings; anything else there is NULL.
+    Each field is as in the message, whatever its topic.
     """
-    d = decode_messages(messages).where("_valid")
+    d = decode_messages(messages, own_fields=False).where("_valid")
 
     def integer(name: str, t: str) -> Column:
         return F.when(is_long(F.col(name)), try_cast(F.col(name), t)).alias(name)
