@@ -49,8 +49,9 @@ def json_fields(value) -> Column:
     """
     v = col(value).cast("string")
     items = F.try_variant_get(F.try_parse_json(in_array(v, "0")), "$", "array<variant>")
-    as_variant = F.try_variant_get(F.get(F.filter(F.array(items), lambda a: F.size(a) == 2), F.lit(0))[0],
-                                   "$", "map<string,variant>")
+    # A filter over one item tests and passes on the parsed text; a condition would parse it twice.
+    whole = F.get(F.filter(F.array(items), lambda a: F.size(a) == 2), F.lit(0))
+    as_variant = F.try_variant_get(whole[0], "$", "map<string,variant>")
     as_text = F.from_json(quote_decimals(v), "map<string,string>", STRICT)
     # Both maps are evaluated once and walked together; referring to them from
     # inside a per-key lambda would parse the text again for every key.

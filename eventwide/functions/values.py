@@ -27,19 +27,6 @@ def decoded_value(var_type=S.VAR_TYPE, long_="long_", double_="double_", text_="
             .otherwise(col(text2_).cast("string")))
 
 
-def normalized_type(type_name) -> Column:
-    """A configured type name as one of the types the cast step knows.
-
-    ``float`` means double; names other than boolean, integer, long, double,
-    date and timestamp mean string.
-    """
-    t = col(type_name)
-    known = ("boolean", "integer", "long", "double", "date", "timestamp")
-    return (F.when(t == "float", F.lit("double"))
-            .when(t.isin(*known), t)
-            .otherwise(F.lit("string")))
-
-
 def to_boolean(value) -> Column:
     """``1``/``true`` become true and ``0``/``false`` false; anything else NULL."""
     v = col(value)

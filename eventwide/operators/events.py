@@ -211,6 +211,12 @@ def rename_variables(df: DataFrame, mapping: Mapping[str, str] | Iterable[tuple]
     return df.select(*[expr.alias(S.NAME) if n == S.NAME else c(n) for n in df.columns])
 
 
+def tidy_text_values(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """A user step: the named variables' text without spaces around it, and with A-Z as a-z."""
+    tidy = F.translate(F.trim("text_"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return df.withColumn("text_", F.when(F.col(S.NAME).isin(*names), tidy).otherwise(F.col("text_")))
+
+
 def drop_variable_columns(df: DataFrame, excluded: Iterable[str]) -> DataFrame:
     """Drop the columns of disabled variables: exactly ``<var>`` and ``<var>_rev``, whatever else begins alike."""
     names = {x for n in excluded if n for x in (n, f"{n}_rev")}
@@ -240,11 +246,12 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
 
 
 def select_prediction_columns(df: DataFrame, names: Iterable[str] | None) -> DataFrame:
-    """Project to the configured prediction columns (all when none are given)."""
+    """Project to the configured prediction columns (all when none are given); a missing one raises."""
     names = list(names or [])
-    if not names:
-        return df
-    return df.select(*[c(n) for n in names if n in df.columns])
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"prediction columns missing from the rows: {', '.join(missing)}")
+    return df.select(*[c(n) for n in names]) if names else df
 
 
 def union_events(*dfs: DataFrame) -> DataFrame:

@@ -121,6 +121,16 @@ def latest_activity_variables(events: DataFrame) -> DataFrame:
     return _latest(events, [S.INSTANCE, S.ACTIVITY], with_meta=False)
 
 
+def latest_unattached_variables(events: DataFrame) -> DataFrame:
+    """Per (instance, time, variable): the newest non-empty value that belongs to no activity instance.
+
+    The time of the updates is the start time of the result.
+    """
+    at = as_number(S.TIMESTAMP).try_cast("bigint") if S.TIMESTAMP in events.columns else F.lit(None).cast("bigint")
+    upd = events.where(F.col(S.ACTIVITY).isNull()).withColumn(S.START, at)
+    return _latest(upd, [S.INSTANCE, S.START], with_meta=False).where(F.col(VALUE).isNotNull())
+
+
 def compact_event_log(events: DataFrame) -> DataFrame:
     """Lifecycle rows plus one latest row per (instance, variable).
 

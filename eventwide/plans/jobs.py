@@ -48,8 +48,9 @@ def selected_events(events: DataFrame, spec: Spec) -> DataFrame:
 
 
 def chosen_variables(events: DataFrame, spec: Spec) -> DataFrame:
-    """The events without updates of disabled variables, and with renamed ones."""
-    return E.rename_variables(E.filter_variables(events, spec.excluded_variables), spec.renames)
+    """The events without updates of disabled variables, with renamed ones, after the user's own steps."""
+    renamed = E.rename_variables(E.filter_variables(events, spec.excluded_variables), spec.renames)
+    return E.apply_transforms(renamed, spec.event_steps)
 
 
 def prepare_events(events: DataFrame, spec: Spec) -> DataFrame:
@@ -135,7 +136,7 @@ def _finish(wide: DataFrame, spec: Spec, variables: Sequence[str], keys: Sequenc
         if t is not None:
             types[n] = t
     wide = X.cast_columns(wide, types, keep_text=hashed)
-    return E.sanitize_columns(wide)
+    return E.apply_transforms(E.sanitize_columns(wide), spec.table_steps)
 
 
 def _names_and_keys(latest: DataFrame, spec: Spec) -> tuple[DataFrame, list[str], list[tuple[str, str]]]:
@@ -229,13 +230,14 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     activity attributes come from activity rows and are joined back.  Values
     are then carried forward through the instance's activities in time
     order (before JSON flattening, so derived columns agree with their
-    parent).  No revision columns.
+    parent).  A value that belongs to no activity joins that order at its own
+    time, without a row in the result.  No revision columns.
     """
     ev = with_columns(prepare_events(events, spec),
                       (S.STATE, S.DURATION, S.SOURCE, S.START, S.END, S.ACTIVITY_ID, "activity_type_"))
     attrs = attribute_columns(ev, "activity")
-    latest, names, keys = _names_and_keys(
-        V.latest_activity_variables(ev).where(F.col(S.ACTIVITY).isNotNull()), spec)
+    latest, names, keys = _names_and_keys(V.latest_activity_variables(ev), spec)
+    latest = latest.where(F.col(S.ACTIVITY).isNotNull())
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                          S.ACTIVITY_ID, "activity_type_"] + names)
 
@@ -262,10 +264,12 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
         first_non_empty("activity_type_", *seq).alias("activity_type_"),
         *[first_non_empty(F.when(with_id, c(a)), *order).alias(a) for a in attrs])
     joined = grouped.join(attributes, [S.INSTANCE, S.ACTIVITY], "left")
+    unattached = V.latest_unattached_variables(ev).groupBy(S.INSTANCE, S.START).agg(_variable_entries(with_rev=False).alias(VARS))
+    joined = joined.unionByName(unattached, allowMissingColumns=True)
     cols = [E.quote(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                  S.ACTIVITY_ID, "activity_type_", *attrs)]
     cols += [f"element_at({VARS}, {E.sql_text(n)}).v AS {E.quote(n)}" for n in names]
-    wide = fill_activity_history(joined.selectExpr(*cols), names, bucket_ms=bucket_ms)
+    wide = fill_activity_history(joined.selectExpr(*cols), names, bucket_ms=bucket_ms).where(F.col(S.ACTIVITY).isNotNull())
     return _finish(wide, spec.with_(revisions=False), names, keys)
 
 
@@ -295,17 +299,24 @@ def write_result(df: DataFrame, target: str, mode: str = "overwrite", csv: bool
     return path
 
 
+def _scoring_columns(rows: DataFrame, spec: Spec) -> DataFrame:
+    """The prediction columns as text, under the names that training gives them."""
+    renames = E.usable_renames(spec.renames)
+    df = E.select_prediction_columns(rows, spec.prediction_variables)
+    df = E.normalize_columns(df, keep=[v.name for v in spec.variables] + list(renames))
+    return E.stringify_columns(df.toDF(*[renames.get(n, n) for n in df.columns]))
+
+
 def prediction_table(rows: DataFrame, spec: Spec = Spec(), json_keys=None) -> DataFrame:
     """Already-wide scoring rows prepared exactly like training data, without applying a model.
 
     Columns are narrowed to the prediction variables, renamed to the event
-    log's names (configured variables keep theirs), turned to text, JSON
+    log's names (configured variables keep theirs, renamed ones get the new
+    one), turned to text, JSON
     fields lifted, disabled variables dropped, hashed and typed.  With
     ``json_keys`` fixed the step is stateless, so it also runs on a stream.
     """
-    df = E.select_prediction_columns(rows, spec.prediction_variables)
-    df = E.normalize_columns(df, keep=[v.name for v in spec.variables])
-    df = E.stringify_columns(df)
+    df = _scoring_columns(rows, spec)
     variables = [n for n in df.columns if spec.variable_type(n) is not None]
     keys = list(json_keys) if json_keys is not None else X.discover_json_keys(df, df.columns)
     return _finish(df, spec, variables, keys)
@@ -313,9 +324,7 @@ def prediction_table(rows: DataFrame, spec: Spec = Spec(), json_keys=None) -> Da
 
 def prediction_json_keys(rows: DataFrame, spec: Spec = Spec()) -> list[tuple[str, str]]:
     """The JSON keys :func:`prediction_table` would find, to fix them for a stream."""
-    df = E.select_prediction_columns(rows, spec.prediction_variables)
-    df = E.normalize_columns(df, keep=[v.name for v in spec.variables])
-    df = E.stringify_columns(df)
+    df = _scoring_columns(rows, spec)
     return X.discover_json_keys(df, df.columns)
 
 

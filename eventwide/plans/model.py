@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from eventwide import schema as S
 from eventwide.operators.events import c
+from eventwide.session import cut_lineage
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.BooleanType)
 TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
@@ -61,6 +62,8 @@ def train_and_score(table: DataFrame, test_percent: int = 20, max_iter: int = 10
     inputs = [f"f{i}" for i in range(len(feats))]
     # A missing value counts as 0; a missing category is its own level.
     data = data.fillna(0.0, subset=inputs).fillna("(none)", subset=["category"])
+    # Each fitted stage and the scoring read the rows again.
+    data = cut_lineage(data)
     stages = [
         StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["category_index"], outputCols=["category_vector"], handleInvalid="keep"),

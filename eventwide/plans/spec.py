@@ -46,6 +46,10 @@ class Spec:
     A missing ``use`` flag means the variable or column is kept.  Giving
     both ``variable_names`` and ``json_keys`` makes the spec complete: jobs
     then skip the discovery pass over the log.
+
+    ``event_steps`` are the user's own steps on the events, run before latest
+    values are chosen; ``table_steps`` run on the typed table.  Each is a
+    function of a DataFrame or a pair of one and its keyword arguments.
     """
 
     variables: tuple[VariableSetting, ...] = ()
@@ -60,6 +64,8 @@ class Spec:
     prediction_variables: tuple[str, ...] = ()
     json_keys: tuple[tuple[str, str], ...] | None = None
     variable_names: tuple[str, ...] | None = None
+    event_steps: tuple = ()
+    table_steps: tuple = ()
 
     def with_(self, **kw) -> "Spec":
         return replace(self, **kw)

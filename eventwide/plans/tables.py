@@ -26,7 +26,7 @@ from eventwide.operators.history import cut_at_activity, fill_activity_history
 from eventwide.operators.lineage import root_process_instances as resolve_roots
 from eventwide.plans import jobs as J
 from eventwide.plans.model import train_and_score
-from eventwide.plans.spec import Spec
+from eventwide.plans.spec import Spec, VariableSetting
 from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
@@ -425,6 +425,16 @@ def activity_table_until_marker(spark, tables):
     return J.activity_table(event_log(spark, tables), spec)
 
 
+def process_table_user_steps(spark, tables):
+    """The process table with the user's own steps: claim types tidied before, an approval label after."""
+    spec = Spec(variables=(VariableSetting("approved", "boolean"),), variable_names=("claim_type", "approved"), json_keys=(),
+                event_steps=((E.tidy_text_values, {"names": ["claim_type"]}),),
+                table_steps=((X.label_column, {"column": "approved", "equals": [True]}),))
+    out = J.process_table(event_log(spark, tables), spec)
+    return out.select(S.INSTANCE, S.STATE, "claim_type", F.col("claim_type_rev").cast("int"), "approved",
+                      F.col("approved_rev").cast("int"), "approved2")
+
+
 def outcome_model_training(spark, tables):
     """Completion model on the typed process table; the state is the label, so it is not hashed."""
     spec = settings(spark, tables)
@@ -433,13 +443,13 @@ def outcome_model_training(spark, tables):
 
 
 def prepare_scoring_rows(spark, tables):
-    spec = Spec.from_tables(table(spark, tables, "var_settings"), None, table(spark, tables, "column_settings"))
+    spec = settings(spark, tables)
     return J.prediction_table(table(spark, tables, "scoring_rows"), spec)
 
 
 def stream_scoring_rows(spark, tables):
     """Scoring rows read as a stream, prepared with the JSON keys fixed from the table."""
-    spec = Spec.from_tables(table(spark, tables, "var_settings"), None, table(spark, tables, "column_settings"))
+    spec = settings(spark, tables)
     rows = table(spark, tables, "scoring_rows")
     keys = J.prediction_json_keys(rows, spec)
     stream = spark.readStream.schema(rows.schema).option("pathGlobFilter", "scoring_rows.parquet").parquet(tables)

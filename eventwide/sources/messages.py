@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventwide import schema as S
-from eventwide.functions.columns import has_instance, is_long, try_cast
+from eventwide.functions.columns import blank_instance, has_instance, is_long, try_cast
 from eventwide.functions.jsonfields import STRICT, in_array, quote_decimals
 from eventwide.operators.events import normalized_name
 
@@ -53,10 +53,6 @@ def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
     return parsed.select(*out)
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | c.isin("", "null")
-
-
 def decode_topic_messages(messages: DataFrame) -> DataFrame:
     """Valid messages as typed rows with the engine's field names, tagged with topic and offset.
 
@@ -85,7 +81,7 @@ def undecodable_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
     """
     d = decoded if decoded is not None else decode_messages(messages, topics)
     reason = (F.when(~F.col("_valid"), F.lit("invalid_json"))
-              .when(_blank(F.col("processInstanceId")), F.lit("blank_instance")))
+              .when(blank_instance("processInstanceId"), F.lit("blank_instance")))
     return (d.select("topic", "msg_offset", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

@@ -18,10 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventwide import schema as S
 from eventwide.sources.messages import decode_messages, messages_to_event_log, undecodable_messages
-
-BATCH = "ingest_batch"
-#: The id that a streaming query keeps in its checkpoint: batch numbers are only unique within it.
-QUERY = "ingest_query"
+from eventwide.streaming.compaction import BATCH, QUERY, read_compacted
 
 
 def query_id(batch: DataFrame) -> str:
@@ -117,7 +114,7 @@ def ingest_continuously(messages: DataFrame, log_path: str, checkpoint: str,
 
 def read_ingested_log(spark: SparkSession, log_path: str, columns: Iterable[str] | None = None) -> DataFrame:
     """The event log written by a stream ingest, without the bookkeeping columns."""
-    df = spark.read.parquet(log_path).drop(QUERY, BATCH)
+    df = read_compacted(spark, log_path)
     if columns is not None:
         df = df.select(*columns)
     return df
