@@ -44,6 +44,8 @@ def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
 
     A value that is not a JSON object, or where the key is absent, nested
     or JSON null, gives NULL.  Each source column is parsed once per row.
+    Of keys that differ in case alone, the one in lower case has the plain
+    name, whatever other keys the data holds.
     """
     by_var: dict[str, list[str]] = {}
     for var, key in keys:
@@ -56,10 +58,9 @@ def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
         parsed[var]: F.map_from_entries(F.transform(json_fields(c(var)), lambda x: F.struct(x["key"], x["text"])))
         for var in by_var})
     taken = {n.lower() for n in df.columns}
-    fields = {}
-    for var, ks in by_var.items():
-        for k in ks:
-            fields[unique_name(f"{var}_{k}", taken)] = F.element_at(F.col(parsed[var]), F.lit(k))
+    pairs = [(var, k) for var, ks in by_var.items() for k in ks]
+    names = {(var, k): unique_name(f"{var}_{k}", taken) for var, k in sorted(pairs, key=lambda p: p[1] != p[1].lower())}
+    fields = {names[var, k]: F.element_at(F.col(parsed[var]), F.lit(k)) for var, k in pairs}
     return staged.withColumns(fields).drop(*parsed.values())
 
 

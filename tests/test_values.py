@@ -79,8 +79,9 @@ def test_json_fields(spark):
 def test_flatten_json_names_case_clashes_apart(spark):
     df = spark.createDataFrame([('{"name": "a", "Name": "b"}',)], "p string")
     out = X.flatten_json(df, [("p", "Name"), ("p", "name")])
-    assert out.columns == ["p", "p_Name", "p_name_2"]
+    assert out.columns == ["p", "p_Name_2", "p_name"]
     assert out.collect()[0][1:] == ("b", "a")
+    assert X.flatten_json(df, [("p", "name")]).collect()[0]["p_name"] == "a"
 
 
 def test_hash_is_plain_sha1_and_keeps_null(spark):
