@@ -33,8 +33,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    first = similar_texts(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Copies are texts that share at least 80 percent of their runs of five words.
+    """
+    first = similar_texts(docs, words=5, percent=80).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
     return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,17 +16,19 @@ from eventwide.llm.words import mix, slices, span_hashes, texts_of, window_hashe
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-#: Two texts are compared if all of a band's minimum hashes agree, in any band. At a similarity of 0.85, that misses a link with a
-#: probability of (1 - 0.85 ** 5) ** 36 = 7e-10, and less above.
-BAND_SIZE, BANDS = 5, 36
+#: Two texts are compared if all of a band's minimum hashes agree, in any band. There are so many bands that a link is missed with
+#: a probability of at most MISSED.
+BAND_SIZE, MISSED = 5, 1e-9
 #: Texts of one candidate group that a task compares with as many others.
 BLOCK = 2000
 FANOUT = 8
 #: Node pairs whose bitmaps are compared at once.
 PAIRS = 1 << 12
 
-_FACTORS, _SHIFTS = np.random.default_rng(8).integers(1 << 32, size=(2, BAND_SIZE * BANDS), dtype=np.uint32)
-_FACTORS |= np.uint32(1)
+
+def bands_for(percent: int) -> int:
+    """How many bands find links at this similarity; more similar texts are missed less often."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** BAND_SIZE)))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,19 +48,21 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, n_bands: int) -> Iterator[pa.RecordBatch]:
+    factors, shifts = np.random.default_rng(8).integers(1 << 32, size=(2, BAND_SIZE * n_bands), dtype=np.uint32)
+    factors |= np.uint32(1)
     for batch in (s for b in batches for s in slices(b)):
         values, bounds = shingle_sets(batch["text"], words)
         sizes = np.diff(bounds)
         full = np.flatnonzero(sizes)
-        keys, bands = np.zeros(len(sizes), np.uint64), np.zeros((len(sizes), BANDS), np.uint64)
+        keys, bands = np.zeros(len(sizes), np.uint64), np.zeros((len(sizes), n_bands), np.uint64)
         if len(full):
             keys[full] = mix(np.add.reduceat(mix(values), bounds[full]) + sizes[full].astype(np.uint64))
             small = (values >> np.uint64(32)).astype(np.uint32)
-            for i in range(BAND_SIZE * BANDS):
-                least = np.minimum.reduceat((small ^ _SHIFTS[i]) * _FACTORS[i], bounds[full])
+            for i in range(BAND_SIZE * n_bands):
+                least = np.minimum.reduceat((small ^ shifts[i]) * factors[i], bounds[full])
                 bands[full, i // BAND_SIZE] = mix(bands[full, i // BAND_SIZE] + least + np.uint64(i + 1))
-        listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)), pa.array(bands[full].ravel().view(np.int64)))
+        listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * n_bands)]).astype(np.int32)), pa.array(bands[full].ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch["key"], batch["row_key"], pa.array(sizes), pa.array(keys.view(np.int64)), listed], ["key", "row_key", "n_shingles", "set_key", "bands"])
 
 
@@ -175,7 +180,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row_key"))
     kind = docs.schema[key].dataType.simpleString()
-    signed = written(rows.mapInArrow(lambda b: _signatures(b, words), f"key {kind}, row_key long, n_shingles long, set_key long, bands array<long>"))
+    signed = written(rows.mapInArrow(lambda b: _signatures(b, words, bands_for(percent)), f"key {kind}, row_key long, n_shingles long, set_key long, bands array<long>"))
     bands = signed.select("set_key", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).where("a != z").select("band", "a")
     groups = components(bands.join(heads, "band").select("a", F.col("set_key").alias("b")))
