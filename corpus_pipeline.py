@@ -33,12 +33,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id.
+    """Of each group of near copies, keep one row: the one with the smallest id, or without an id if none has any.
 
-    Copies are texts that share at least 80 percent of their runs of five words.
+    Copies are texts that share at least 80 percent of their runs of five words. Rows are numbered in a written table, so
+    that repeated rows and rows without an id are told apart.
     """
-    first = similar_texts(docs, words=5, percent=80).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    placed = written(docs.select(place.alias("place"), F.struct("*").alias("doc")))
+    groups = similar_texts(placed.select("place", "doc.text"), "place", words=5, percent=80)
+    first = groups.where("place.row = component_id.row").select("place.row")
+    return placed.join(first, F.col("place.row") == F.col("row"), "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
