@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -12,13 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventwide.llm.storage import written
 from eventwide.llm.words import Texts, beside, slices, string_array, texts_of, words_of
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Words that one span may have, at most.
 MAX_WORDS = 4
-#: Stretches of words with digits or @ that the model is fitted on, at most.
-SAMPLE = 4000
+#: Stretches of words with digits or @ that the model is fitted on, at most: for each kind those that hold it, and those that hold
+#: none. So a kind is learned however rare it is. Longer stretches are learned in pieces of PIECE words.
+DRAWN = dict.fromkeys(KINDS, 400) | {"": 2000}
+PIECE = 8
 EPOCHS, RATE, PRIOR = 12, 0.3, 1e-4
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -190,35 +195,54 @@ def islands_of(texts: Texts) -> Iterator[tuple[int, Island]]:
         yield t, Island([word(j) for j in hot[group]], starts[hot[group]].tolist(), " ".join(word(j) for j in range(max(first[t], i - 2), i)))
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def labels_of(island: Island) -> set[tuple[str, int, int]]:
+    """The spans (kind, first word, end word) to learn: the rules' own, and secrets in a well-known form."""
+    joined = " ".join(island.words)
+    ruled = {(a, b): k for k, a, b in [*numeric_spans(joined), *(s for m in re.finditer(r"[A-Za-z0-9._%+@-]+", joined) for s in ((k, a + m.start(), b + m.start()) for k, a, b in email_spans(m[0])))]}
+    gold = set()
+    for i in range(len(island.words)):
+        for j in range(i + 1, min(len(island.words), i + MAX_WORDS) + 1):
+            start, span = _trimmed(island, i, j)
+            kind = ruled.get((start, start + len(span)))
+            if not kind and j == i + 1 and (KEY_FORM.fullmatch(span) or NAMED.search(span) or i == 0 and NAMED.fullmatch(f"{island.left.split(' ')[0]} = {span}") and "=" in island.left):
+                kind = "secret"
+            if kind:
+                gold.add((kind, i, j))
+    return gold
+
+
+def _alone(words: tuple[str, ...], left: str) -> Island:
+    return Island(list(words), np.cumsum([0, *(len(w) + 1 for w in words[:-1])]).tolist(), left)
+
+
+def _drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each kind, the distinct pieces of islands with the smallest checksums; the smallest of all tasks are among them."""
+    kept: dict[str, set[tuple[int, tuple[str, ...], str]]] = {kind: set() for kind in DRAWN}
     for batch in (s for b in batches for s in slices(b)):
-        found = [x for _, x in islands_of(texts_of(batch["text"])) if len(x.words) <= 8]
-        yield pa.RecordBatch.from_arrays([pa.array([x.words for x in found], pa.list_(pa.string())), string_array([x.left for x in found])], ["words", "left"])
+        found = set()
+        for _, island in islands_of(texts_of(batch["text"])):
+            for i in range(0, len(island.words), PIECE):
+                found.add((tuple(island.words[i : i + PIECE]), " ".join([*island.left.split(" "), *island.words[max(0, i - 2) : i]][-2:])))
+        for words, left in found:
+            for kind in {k for k, _, _ in labels_of(_alone(words, left))} or {""}:
+                kept[kind].add((zlib.crc32(" ".join([left, *words]).encode()), words, left))
+        kept = {kind: set(heapq.nsmallest(DRAWN[kind], rows)) for kind, rows in kept.items()}
+    rows = [(kind, *row) for kind, some in kept.items() for row in some]
+    types = {"kind": pa.string(), "place": pa.int64(), "words": pa.list_(pa.string()), "left": pa.string()}
+    yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate(types.values())], list(types))
 
 
 def span_model(docs: DataFrame, text: str = "text") -> SpanModel:
-    """Fit the model on at most SAMPLE distinct islands of the texts, chosen by hash.
+    """Fit the model on distinct islands of the texts, as many of each kind as DRAWN says, chosen by checksum.
 
     What it should find there are the rules' own spans, and secrets in a well-known form. It goes on to find what looks
     alike as a whole but breaks a rule's letter.
     """
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text")).mapInArrow(_sampled, "words array<string>, left string")
-    islands, wanted = [], []
-    for row in rows.distinct().orderBy(F.xxhash64("words", "left"), "words", "left").limit(SAMPLE).collect():
-        island = Island(row["words"], np.cumsum([0, *(len(w) + 1 for w in row["words"][:-1])]).tolist(), row["left"])
-        joined = " ".join(island.words)
-        ruled = {(a, b): k for k, a, b in [*numeric_spans(joined), *(s for m in re.finditer(r"[A-Za-z0-9._%+@-]+", joined) for s in ((k, a + m.start(), b + m.start()) for k, a, b in email_spans(m[0])))]}
-        gold = set()
-        for i in range(len(island.words)):
-            for j in range(i + 1, min(len(island.words), i + MAX_WORDS) + 1):
-                start, span = _trimmed(island, i, j)
-                kind = ruled.get((start, start + len(span)))
-                if not kind and j == i + 1 and (KEY_FORM.fullmatch(span) or NAMED.search(span) or i == 0 and NAMED.fullmatch(f"{island.left.split(' ')[0]} = {span}") and "=" in island.left):
-                    kind = "secret"
-                if kind:
-                    gold.add((kind, i, j))
-        islands.append(island)
-        wanted.append(gold)
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
+    drawn = written(texts.mapInArrow(_drawn, "kind string, place long, words array<string>, left string"))
+    chosen = {(tuple(r["words"]), r["left"]) for kind, most in DRAWN.items() for r in drawn.where(F.col("kind") == kind).distinct().orderBy("place", "words", "left").limit(most).collect()}
+    islands = [_alone(*x) for x in sorted(chosen)]
+    wanted = [labels_of(x) for x in islands]
     model = SpanModel()
     model.fit(islands, wanted)
     return model
