@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventwide.llm.storage import written
-from eventwide.llm.words import Texts, beside, slices, string_array, texts_of, words_of
+from eventwide.llm.words import IS_SPACE, Texts, beside, slices, string_array, texts_of, words_of
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Words that one span may have, at most.
 MAX_WORDS = 4
-#: Stretches of words with digits or @ that the model is fitted on, at most: for each kind those that hold it, and those that hold
+#: Stretches of neighbouring words with digits, @ or possible secrets that the model is fitted on, at most: for each kind those that hold it, and those that hold
 #: none. So a kind is learned however rare it is. Longer stretches are learned in pieces of PIECE words.
 DRAWN = dict.fromkeys(KINDS, 400) | {"": 2000}
 PIECE = 8
@@ -33,6 +33,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What marks a secret when the model learns: an access key's form, or a name and a value.
 KEY_FORM = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}")
 NAMED = re.compile(r"(?i)(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{12,}")
+#: Where words without digits are looked at too: after a name and = or :, and in an access key's form.
+VALUE_OF = re.compile(rb"(?i)(?:password|passwd|secret|token|api_?key)\s*\Z")
+KEY_BYTES = re.compile(rb"A(?:KI|SI)A[0-9A-Z]{16}")
 
 _ASCII = [chr(b) if b < 128 else "" for b in range(256)]
 _DIGIT = np.array([c.isdigit() for c in _ASCII])
@@ -75,7 +78,7 @@ def email_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 class Island(NamedTuple):
-    """Neighbouring words with a digit or @ each: their places in the text, and the two words before."""
+    """Neighbouring words that each have a digit or @ or may be a secret: their places in the text, and the two words before."""
 
     words: list[str]
     places: list[int]
@@ -182,11 +185,27 @@ def base_of(texts: Texts) -> Iterator[tuple[int, str, int, int]]:
                     yield i, kind, a + start, a + end
 
 
+def _secret_places(texts: Texts, starts: np.ndarray) -> list[int]:
+    """Bytes in words that may be secrets even without a digit."""
+    raw, edges = texts.data.tobytes(), texts.offsets
+    places = [m.start() for m in KEY_BYTES.finditer(raw)]
+    marks = np.flatnonzero((texts.data == 61) | (texts.data == 58))
+    text = np.searchsorted(edges, marks, "right") - 1
+    after = np.append(starts, len(raw))[np.searchsorted(starts, marks, "right")]  # the next word
+    for mark, begin, end, following in zip(marks.tolist(), edges[text].tolist(), edges[text + 1].tolist(), after.tolist(), strict=True):
+        if VALUE_OF.search(raw[max(begin, mark - 12) : mark]):
+            place = mark if mark + 1 < end and not IS_SPACE[raw[mark + 1]] else following
+            if place < end:
+                places.append(place)
+    return places
+
+
 def islands_of(texts: Texts) -> Iterator[tuple[int, Island]]:
     """The islands of each text; places are bytes of all texts."""
     starts, ends, first = words_of(texts)
     seen = np.concatenate([[0], np.cumsum(_DIGIT[texts.data] | (texts.data == 64))])
-    hot = np.flatnonzero(seen[ends] > seen[starts])
+    secret = np.searchsorted(starts, np.array(_secret_places(texts, starts), np.int64), "right") - 1
+    hot = np.union1d(np.flatnonzero(seen[ends] > seen[starts]), secret)
     text = np.searchsorted(first, hot, "right") - 1
     groups = np.split(np.arange(len(hot)), np.flatnonzero((np.diff(hot) > 1) | (np.diff(text) > 0)) + 1) if len(hot) else []
     word = lambda i: texts.data[starts[i] : ends[i]].tobytes().decode("latin-1")  # a character for each byte
@@ -203,8 +222,9 @@ def labels_of(island: Island) -> set[tuple[str, int, int]]:
     for i in range(len(island.words)):
         for j in range(i + 1, min(len(island.words), i + MAX_WORDS) + 1):
             start, span = _trimmed(island, i, j)
+            before = " ".join([*island.left.split(" "), *island.words[:i]][-2:])
             kind = ruled.get((start, start + len(span)))
-            if not kind and j == i + 1 and (KEY_FORM.fullmatch(span) or NAMED.search(span) or i == 0 and NAMED.fullmatch(f"{island.left.split(' ')[0]} = {span}") and "=" in island.left):
+            if not kind and j == i + 1 and (KEY_FORM.fullmatch(span) or NAMED.search(span) or before.endswith(("=", ":")) and (m := NAMED.search(f"{before} {span}")) and m.end() == len(before) + 1 + len(span)):
                 kind = "secret"
             if kind:
                 gold.add((kind, i, j))
