@@ -1,4 +1,4 @@
-"""Removal of passages that occur more than once in a corpus, by seeding and extending matches."""
+"""Removal of passages that occur more than once in a corpus, by comparing windows that share a seed."""
 
 from __future__ import annotations
 
@@ -103,8 +103,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The words that repeated windows of `min_words` words cover, as maximal passages.
 
-    Texts are joined on winnowed seeds, and a match counts if it extends around the seed to `min_words` equal
-    words. Returns `key` (xxhash64 of the text, so equal texts share a row) and `passages`, a sorted array of (first window, last
+    Windows meet at their winnowed seeds, and those with equal hashes are repeated. Neighbouring ones form a passage. Returns `key` (xxhash64 of the text, so equal texts share a row) and `passages`, a sorted array of (first window, last
     window) by their first words. Texts without repeated passages have no row.
     """
     keyed = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
