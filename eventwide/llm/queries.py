@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventwide.llm.clusters import cluster_vectors
 from eventwide.llm.language import language_filter, predict_language
 from eventwide.llm.likelihood import text_likelihood
 from eventwide.llm.packing import pack_documents
+from eventwide.llm.pages import content_model, main_texts
 from eventwide.llm.private import KINDS, private_spans, span_model
 from eventwide.llm.quality import quality_columns
 from eventwide.llm.repeats import without_repeats
 from eventwide.llm.search import top_products
 from eventwide.llm.similar import similar_texts
+from eventwide.llm.spelling import spelling_variants
 from eventwide.llm.tokens import encode_texts, tokenizer_file
 from eventwide.llm.toxicity import score_toxicity, toxicity_model
 from eventwide.llm.words import WORD_PATTERN
@@ -90,3 +93,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model, thresholds = toxicity_model(docs, table(spark, folder, "labels").where(~held_out))
     found = score_toxicity(docs, model, thresholds)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of all documents with the more frequent word that it is a variant of."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, and a digest of its centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages, without menus, notices, comments and the like."""
+    pages = table(spark, folder, "pages")
+    return main_texts(pages, content_model(pages)).select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

@@ -83,9 +83,10 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
-def words_of(texts: Texts) -> Words:
+def words_of(texts: Texts, inside: np.ndarray | None = None) -> Words:
+    """The words of each text; `inside` marks the bytes that belong to words, by default all but white space."""
     data, offsets = texts
-    inside = ~IS_SPACE[data]
+    inside = ~IS_SPACE[data] if inside is None else inside
     edge = np.zeros(len(data) + 1, bool)  # no word goes on from one text to the next
     edge[offsets] = True
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
