@@ -117,7 +117,7 @@ def near_pairs(words: list[str], cell: np.ndarray, short: np.ndarray, side: np.n
     squares = (counts**2).sum(axis=1)
     grid = np.zeros((len(words), int(sizes.max()) + 1), np.uint8)
     grid[np.arange(grid.shape[1]) < sizes[:, None]] = flat
-    out = []
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for at in range(0, len(words), STRIP):
         rows = slice(at, at + STRIP)
         close = squares[rows, None] + squares[None] - 2 * (counts[rows] @ counts.T) <= 2

@@ -94,6 +94,8 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, block):
     assert found == plain_variants(docs, 13)
     assert any(form and root != form for _, form, root, *_ in found)
     assert spelling_variants(table.limit(0)).collect() == []
+    alone = spark.createDataFrame([(1, "abcdef abcxyz " * 3)], "doc_id long, text string")  # they share a half, but aren't near
+    assert {tuple(r) for r in spelling_variants(alone, damaged=10**9).collect()} == {(w, None, w, 3, 0, None) for w in ("abcdef", "abcxyz")}
 
 
 #: Invented pages, each with the blocks of its main text.
