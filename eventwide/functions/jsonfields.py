@@ -25,6 +25,10 @@ DECIMAL_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.e
                   r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])')
 
 
+#: Text that no value holds.  It marks the end of an array that a value is put into.
+END_MARK = "end of value 7c2e91d4"
+
+
 def quote_decimals(text: Column) -> Column:
     """JSON text with its decimal and exponent numbers turned into strings, which parsers keep as written."""
     return F.regexp_replace(text, DECIMAL_NUMBER, '$1"$2"')
@@ -33,8 +37,9 @@ def quote_decimals(text: Column) -> Column:
 def in_array(text: Column, last: str) -> Column:
     """JSON text as the first item of an array that ends with ``last``.
 
-    The array has exactly two items when the text is one JSON value and
-    nothing else; anything after the value gives more, fewer or no items.
+    The text is one JSON value and nothing else if the array has exactly two
+    items and ``last`` is the second.  Parsers stop where text ends the array
+    itself, and then ``last`` is missing.
     """
     return F.concat(F.lit("["), text, F.lit(f",{last}]"))
 
@@ -48,9 +53,9 @@ def json_fields(value) -> Column:
     objects and arrays.
     """
     v = col(value).cast("string")
-    items = F.try_variant_get(F.try_parse_json(in_array(v, "0")), "$", "array<variant>")
+    items = F.try_variant_get(F.try_parse_json(in_array(v, f'"{END_MARK}"')), "$", "array<variant>")
     # A filter over one item tests and passes on the parsed text; a condition would parse it twice.
-    whole = F.get(F.filter(F.array(items), lambda a: F.size(a) == 2), F.lit(0))
+    whole = F.get(F.filter(F.array(items), lambda a: (F.size(a) == 2) & (F.try_variant_get(F.get(a, F.lit(1)), "$", "string") == END_MARK)), F.lit(0))
     as_variant = F.try_variant_get(whole[0], "$", "map<string,variant>")
     as_text = F.from_json(quote_decimals(v), "map<string,string>", STRICT)
     # Both maps are evaluated once and walked together; referring to them from

@@ -27,10 +27,14 @@ def decoded_value(var_type=S.VAR_TYPE, long_="long_", double_="double_", text_="
             .otherwise(col(text2_).cast("string")))
 
 
+TRUE_WORDS = ("1", "t", "true", "y", "yes")
+FALSE_WORDS = ("0", "f", "false", "n", "no")
+
+
 def to_boolean(value) -> Column:
-    """``1``/``true`` become true and ``0``/``false`` false; anything else NULL."""
-    v = col(value)
-    return F.when(v.isin("1", "true"), F.lit(True)).when(v.isin("0", "false"), F.lit(False))
+    """The words of :data:`TRUE_WORDS` and :data:`FALSE_WORDS`, in any case; anything else is NULL."""
+    v = F.lower(col(value).cast("string"))
+    return F.when(v.isin(*TRUE_WORDS), F.lit(True)).when(v.isin(*FALSE_WORDS), F.lit(False))
 
 
 def to_long(value) -> Column:

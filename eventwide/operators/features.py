@@ -44,8 +44,10 @@ def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
 
     A value that is not a JSON object, or where the key is absent, nested
     or JSON null, gives NULL.  Each source column is parsed once per row.
-    Of keys that differ in case alone, the one in lower case has the plain
-    name, whatever other keys the data holds.
+    Keys that differ in case alone share a column, since Spark resolves names
+    without regard to case.  It holds the value of the first one that is not
+    NULL, lower case first, so a column's name and meaning do not depend on
+    which other spellings the data holds.
     """
     by_var: dict[str, list[str]] = {}
     for var, key in keys:
@@ -58,18 +60,19 @@ def flatten_json(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
         parsed[var]: F.map_from_entries(F.transform(json_fields(c(var)), lambda x: F.struct(x["key"], x["text"])))
         for var in by_var})
     taken = {n.lower() for n in df.columns}
-    pairs = [(var, k) for var, ks in by_var.items() for k in ks]
-    names = {(var, k): unique_name(f"{var}_{k}", taken) for var, k in sorted(pairs, key=lambda p: p[1] != p[1].lower())}
-    fields = {names[var, k]: F.element_at(F.col(parsed[var]), F.lit(k)) for var, k in pairs}
+    fields = {}
+    for var, ks in by_var.items():
+        spellings: dict[str, list[str]] = {}
+        for k in sorted(set(ks), key=lambda k: (k != k.lower(), k)):
+            spellings.setdefault(k.lower(), []).append(k)
+        for same in spellings.values():
+            values = [F.element_at(F.col(parsed[var]), F.lit(k)) for k in same]
+            fields[unique_name(f"{var}_{same[0]}", taken)] = F.coalesce(*values)
     return staged.withColumns(fields).drop(*parsed.values())
 
 
 def unique_name(name: str, taken: set[str]) -> str:
-    """``name``, or ``name_2``, ``name_3``... when it would clash (ignoring case) with a taken name.
-
-    JSON keys such as ``name`` and ``Name`` are different fields, but Spark
-    resolves column names without regard to case.
-    """
+    """``name``, or ``name_2``, ``name_3``... when it would clash (ignoring case) with a taken name."""
     candidate, i = name, 1
     while candidate.lower() in taken:
         i += 1

@@ -179,7 +179,7 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     ev = chosen_variables(selected, spec)
     # Attributes belong to the instance, so a row filter that keeps only some of its rows leaves them alone.
     described = with_columns(selected_events(events, spec.with_(query=None)), needed) if spec.query else selected
-    attrs = attribute_columns(ev)
+    attrs = attribute_columns(selected)
     latest, names, keys = _names_and_keys(V.latest_process_variables(ev), spec)
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.STATE, S.DURATION] + names
                          + ([f"{n}_rev" for n in names] if spec.revisions else []))
@@ -188,14 +188,15 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
     process_row = F.col(S.SOURCE) == S.PROCESS_INSTANCE
     # Lifecycle and activity rows take part (variables come reduced through the latest values); a variable
     # row counts for the state only if it says COMPLETED, and for the duration only if every row has it.
-    rows = ev.where(inst & (F.lit(every_row_has_attributes) | (F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.SOURCE).isNull()
-                            | F.col(S.NAME).isNull() | (F.col(S.STATE) == "COMPLETED"))).select(
+    # Updates of disabled variables count too: they are the only rows that some instances have.
+    rows = selected.where(inst & (F.lit(every_row_has_attributes) | (F.col(S.SOURCE) != S.VARIABLE_UPDATE) | F.col(S.SOURCE).isNull()
+                                  | F.col(S.NAME).isNull() | (F.col(S.STATE) == "COMPLETED"))).select(
         S.INSTANCE, S.STATE,
         F.when(process_row | F.lit(every_row_has_attributes), c(S.DURATION)).alias(S.DURATION),
         F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("bigint").alias("rev"))
     compact = rows.unionByName(latest.select(S.INSTANCE, S.NAME, "value", "rev"), allowMissingColumns=True)
-    # An instance has a row even if all that it has are updates of disabled variables.
+    # An instance has a row even if all that it has are such updates, without a state.
     compact = compact.unionByName(selected.where(inst).select(S.INSTANCE).distinct(), allowMissingColumns=True)
     state = F.lit("ACTIVE") if spec.stateless else process_state()
     grouped = compact.groupBy(S.INSTANCE).agg(
@@ -218,11 +219,11 @@ def process_table(events: DataFrame, spec: Spec = Spec(), every_row_has_attribut
         item = f"element_at({VARS}, {E.sql_text(n)})"
         cols.append(f"{item}.v AS {E.quote(n)}")
         if spec.revisions:
-            cols.append(f"CAST(coalesce({item}.r, 0) AS BIGINT) AS {E.quote(n + '_rev')}")
+            cols.append(f"try_cast(coalesce({item}.r, 0) AS INT) AS {E.quote(n + '_rev')}")
     return _finish(joined.selectExpr(*cols), spec, names, keys)
 
 
-def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_400_000) -> DataFrame:
+def activity_table(events: DataFrame, spec: Spec = Spec()) -> DataFrame:
     """Event log → one row per activity instance with every variable value known by then.
 
     Variables are reduced to their latest value per activity instance and
@@ -232,19 +233,27 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     order (before JSON flattening, so derived columns agree with their
     parent).  A value that belongs to no activity joins that order at its own
     time, without a row in the result.  No revision columns.
+
+    Every activity with a row that passes the filters is in the result, even if that row
+    is an update of a disabled variable.  Its times and attributes come from all its rows.
     """
-    ev = with_columns(prepare_events(events, spec),
-                      (S.STATE, S.DURATION, S.SOURCE, S.START, S.END, S.ACTIVITY_ID, "activity_type_"))
-    attrs = attribute_columns(ev, "activity")
+    needed = (S.STATE, S.DURATION, S.SOURCE, S.START, S.END, S.ACTIVITY_ID, "activity_type_")
+    selected = with_columns(selected_events(events, spec), needed)
+    ev = chosen_variables(selected, spec)
+    attrs = attribute_columns(selected, "activity")
     latest, names, keys = _names_and_keys(V.latest_activity_variables(ev), spec)
     latest = latest.where(F.col(S.ACTIVITY).isNotNull())
     E.check_unique_names(list(attrs) + [S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                          S.ACTIVITY_ID, "activity_type_"] + names)
 
     act = has_instance() & F.col(S.ACTIVITY).isNotNull() & (F.col(S.SOURCE) != S.PROCESS_INSTANCE)
-    acts = ev.where(act)
+    acts = selected.where(act)
+    if spec.query:
+        passed = acts.select(S.INSTANCE, S.ACTIVITY).distinct()
+        described = with_columns(selected_events(events, spec.with_(query=None)), needed)
+        acts = described.where(act).join(passed, [S.INSTANCE, S.ACTIVITY], "left_semi")
     base = [n for n in (S.STATE, S.START, S.END, S.DURATION, S.ACTIVITY_ID, "activity_type_", S.SEQUENCE)
-            if n in ev.columns]
+            if n in acts.columns]
     rows = acts.select(S.INSTANCE, S.ACTIVITY, *[c(n) for n in base],
                        F.lit(None).cast("string").alias(S.NAME), F.lit(None).cast("string").alias("value"))
     compact = rows.unionByName(latest.select(S.INSTANCE, S.ACTIVITY, S.NAME, "value"), allowMissingColumns=True)
@@ -269,7 +278,7 @@ def activity_table(events: DataFrame, spec: Spec = Spec(), bucket_ms: int = 86_4
     cols = [E.quote(n) for n in (S.INSTANCE, S.ACTIVITY, S.STATE, S.START, S.END, S.DURATION,
                                  S.ACTIVITY_ID, "activity_type_", *attrs)]
     cols += [f"element_at({VARS}, {E.sql_text(n)}).v AS {E.quote(n)}" for n in names]
-    wide = fill_activity_history(joined.selectExpr(*cols), names, bucket_ms=bucket_ms).where(F.col(S.ACTIVITY).isNotNull())
+    wide = fill_activity_history(joined.selectExpr(*cols), names).where(F.col(S.ACTIVITY).isNotNull())
     return _finish(wide, spec.with_(revisions=False), names, keys)
 
 

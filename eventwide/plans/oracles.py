@@ -493,7 +493,7 @@ CAST_LATEST_VALUES = _CAST + f""",
 casted AS (
   SELECT proc_inst_id_, name_, value, variable_type AS type,
     CASE WHEN variable_type = 'boolean' THEN
-      CASE WHEN value IN ('1', 'true') THEN TRUE WHEN value IN ('0', 'false') THEN FALSE END END AS as_boolean,
+      CASE WHEN lower(value) IN ('1', 't', 'true', 'y', 'yes') THEN TRUE WHEN lower(value) IN ('0', 'f', 'false', 'n', 'no') THEN FALSE END END AS as_boolean,
     CASE WHEN variable_type IN ('integer', 'long') THEN
       TRY_CAST(trunc(TRY_CAST(value AS DECIMAL(38, 9))) AS BIGINT) END AS as_long,
     CASE WHEN variable_type = 'double' THEN TRY_CAST(value AS DOUBLE) END AS as_double,

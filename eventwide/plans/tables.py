@@ -387,8 +387,7 @@ def stage_snapshots(spark, tables):
     out = None
     for i, (name, df) in enumerate(stages, start=1):
         K.write_snapshot(df, target, i, name)
-        back = (spark.read.option("header", True).option("sep", "|").csv(f"{target}/intermediate/{i:02d}_{name}")
-                .agg(F.count(F.lit(1)).alias("n_rows"))
+        back = (K.read_snapshot(spark, target, i, name).agg(F.count(F.lit(1)).alias("n_rows"))
                 .select(F.lit(i).alias("stage"), F.lit(name).alias("name"), "n_rows"))
         out = back if out is None else out.unionByName(back)
     return out

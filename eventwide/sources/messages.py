@@ -8,6 +8,7 @@ batches use the same one so both paths agree.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from eventwide import schema as S
 from eventwide.functions.columns import blank_instance, has_instance, is_long, try_cast
-from eventwide.functions.jsonfields import STRICT, in_array, quote_decimals
+from eventwide.functions.jsonfields import END_MARK, STRICT, in_array, quote_decimals
 from eventwide.operators.events import normalized_name
 
 RAW = "_raw"
@@ -39,7 +40,7 @@ def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
     value, fields = F.col(value_col), message_schema(topics)
     # Only messages with decimal numbers are parsed a second time, to keep those as written.
     parsed = messages.withColumns({
-        RAW: F.from_json(in_array(value, "{}"), T.ArrayType(fields), STRICT),
+        RAW: F.from_json(in_array(value, json.dumps({"id": END_MARK})), T.ArrayType(fields), STRICT),
         AS_WRITTEN: F.from_json(F.nullif(quote_decimals(value), value), fields, STRICT)})
     out = [F.col(n) for n in messages.columns]
     for field in S.all_topic_fields(topics):
@@ -48,7 +49,7 @@ def decode_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
         text = F.when(written.isNull() | text.rlike(r"^[\[{]"), text).otherwise(written)
         owners = [t for t in topics if field in S.TOPIC_FIELDS[t]]
         out.append((F.when(F.col(topic_col).isin(*owners), text) if own_fields else text).alias(field))
-    valid = (F.size(RAW) == 2) & value.rlike(r"^\s*\{")
+    valid = (F.size(RAW) == 2) & (F.get(F.col(RAW), F.lit(1))["id"] == END_MARK) & value.rlike(r"^\s*\{")
     out.append(F.coalesce(valid, F.lit(False)).alias("_valid"))
     return parsed.select(*out)
 

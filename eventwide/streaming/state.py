@@ -4,8 +4,8 @@ Streaming aggregations keep their state in the checkpointed state store and
 emit changed keys each micro-batch (update mode).  ``foreachBatch`` writes
 those changes into partitions named by the query and batch ids with dynamic
 overwrite, so a replayed batch replaces its own output and no other query's.
-The current state of a key is the row written last, which :func:`current_rows` selects with one
-partial/final aggregate.
+The current state of a key is in the newest batch of the newest query, which :func:`current_rows`
+selects with one partial/final aggregate.
 
 All aggregates are commutative maxima and counts, so arrival order and late
 rows do not change the result.
@@ -60,10 +60,15 @@ def start_state_stream(updates: DataFrame, path: str, checkpoint: str, available
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written row of each key."""
+    """The newest row of each key: by batch within a query, so that no clock matters when one is restarted.
+
+    Queries (one per checkpoint) are in the order in which they began to write.
+    """
     df = spark.read.parquet(path)
     values = [n for n in df.columns if n not in keys and n not in (WRITTEN, QUERY, BATCH)]
-    newest = F.max(F.struct(F.col(WRITTEN).alias("_b"), *[F.col(n) for n in values]))
+    queries = [r[0] for r in df.groupBy(QUERY).agg(F.min(WRITTEN).alias("began")).orderBy("began", QUERY).collect()]
+    place = F.array_position(F.array(*[F.lit(q) for q in queries]), F.col(QUERY))
+    newest = F.max(F.struct(place.alias("_q"), F.col(BATCH).alias("_b"), *[F.col(n) for n in values]))
     return (df.groupBy(*keys).agg(newest.alias("_n"))
             .select(*keys, *[F.col("_n")[n].alias(n) for n in values]))
 

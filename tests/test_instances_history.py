@@ -3,11 +3,15 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventwide.operators import events as E
+from eventwide.operators import history
 from eventwide.operators import instances as I
-from eventwide.operators.history import cut_at_activity, fill_activity_history
+from eventwide.operators.history import cut_at_activity, fill_activity_history, ordered_parts
 from eventwide.operators.lineage import root_process_instances
+from eventwide.session import work_folder
+from eventwide.sources.timeline import read_timeline, write_timeline
 from helpers import act, log, proc, var
 from conftest import rows
 
@@ -79,7 +83,7 @@ def test_fill_carries_forward_within_instance_only(spark):
                          ("i2", "b2", None, "first", None)]
 
 
-def test_fill_matches_whole_instance_window_across_buckets(spark):
+def test_fill_matches_whole_instance_window_across_parts(spark):
     rnd = random.Random(7)
     data = []
     for i in range(300):
@@ -87,7 +91,7 @@ def test_fill_matches_whole_instance_window_across_buckets(spark):
         start = rnd.choice([None] + list(range(0, 50)))
         data.append((inst, f"a{i:03d}", start, rnd.choice([None, None, f"v{i}"])))
     df = spark.createDataFrame(data, "proc_inst_id_ string, act_inst_id_ string, start_time_ bigint, v string")
-    out = fill_activity_history(df, ["v"], bucket_ms=7)
+    out = fill_activity_history(df, ["v"])
     expect = []
     for inst in sorted({d[0] for d in data}):
         items = sorted([d for d in data if d[0] == inst], key=lambda d: (d[2] is not None, d[2] or 0, d[1]))
@@ -96,7 +100,38 @@ def test_fill_matches_whole_instance_window_across_buckets(spark):
             last = d[3] if d[3] is not None else last
             expect.append((d[0], d[1], d[2], last))
     assert rows(out) == sorted(expect, key=repr)
-    assert rows(fill_activity_history(out, ["v"], bucket_ms=7)) == rows(out)
+    assert rows(fill_activity_history(out, ["v"])) == rows(out)
+
+
+@pytest.mark.parametrize("start", [None, 86_400_000])
+def test_fill_spreads_one_busy_instance(spark, monkeypatch, start):
+    """All activities of one instance at once, or without a start: several parts, and the same values."""
+    monkeypatch.setattr(history, "ordered_parts", lambda df, *order: ordered_parts(df, *order, parts=6))
+    n = 3000
+    df = spark.range(n).selectExpr("'i' AS proc_inst_id_", "lpad(id, 5, '0') AS act_inst_id_", f"CAST({start or 'NULL'} AS BIGINT) AS start_time_",
+                                   "CASE WHEN id % 700 = 5 THEN id END AS v")
+    parts = ordered_parts(df, F.col("proc_inst_id_"), F.col("start_time_"), F.col("act_inst_id_"), parts=6).groupBy("_part").count().collect()
+    assert len(parts) == 6 and max(r[1] for r in parts) < n / 2
+    got = {int(r[1]): r[3] for r in fill_activity_history(df, ["v"]).collect()}
+    assert got == {i: None if i < 5 else (i - 5) // 700 * 700 + 5 for i in range(n)}
+
+
+def test_timeline_is_in_order_and_read_by_span(spark):
+    data = [(f"i{i % 7}", f"a{i:03d}", None if i % 11 == 0 else i * i % 97, f"x{i}") for i in range(400)]
+    df = spark.createDataFrame(data, "proc_inst_id_ string, act_inst_id_ string, start_time_ bigint, activity_id_ string")
+    path = work_folder(spark, "timeline")
+    for _ in range(2):  # a second run replaces the first
+        write_timeline(df.repartition(5), path, parts=4)
+    table = read_timeline(spark, path)
+    want = sorted(data, key=lambda r: (r[2] is not None, r[2] or 0, r[0], r[1]))
+    assert [tuple(r) for r in table.orderBy("position").collect()] == [(i, *r) for i, r in enumerate(want, 1)]
+    files = {}
+    for name, position in table.select("_metadata.file_path", "position").collect():
+        files.setdefault(name, []).append(position)
+    assert len(files) == 4 and all(p == list(range(p[0], p[0] + len(p))) for p in files.values())
+    some = read_timeline(spark, path, 90, 95)
+    assert rows(some.drop("position")) == sorted((r for r in data if r[2] is not None and 90 <= r[2] <= 95), key=repr)
+    assert len(some.inputFiles()) == 1 and read_timeline(spark, path, 500).isEmpty()
 
 
 def _brute_roots(pairs):

@@ -6,6 +6,7 @@ import hashlib
 import pytest
 
 from eventwide.operators import events as E
+from eventwide.operators import instances as I
 from eventwide.plans import jobs as J
 from eventwide.plans.spec import ColumnSetting, Spec, VariableSetting
 from eventwide.session import work_folder
@@ -216,3 +217,24 @@ def test_wide_tables_plan_without_python_or_global_sorts(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         # A global sort prints as "Sort [...], true"; sorts inside aggregates and windows are local.
         assert not re.search(r"Sort \[[^\]]*\], true", plan)
+
+
+def test_tables_keep_instances_and_activities_of_disabled_variables(spark):
+    """An update of a disabled variable can be all that an activity has, or hold the only completed state."""
+    ev = log(spark, proc("i1", "ACTIVE", start=1), act("i1", "a1", "register", start=5), var("i1", "amount", "1", act="a1"),
+             var("i1", "notes", "x", act="a9"), {**var("i1", "notes", "y", rev=1), "state_": "COMPLETED"})
+    assert [r["state_"] for r in J.process_table(ev, SPEC).collect()] == ["COMPLETED"]
+    activities = J.activity_table(ev, SPEC.with_(level="activity"))
+    assert rows(activities, "act_inst_id_") == rows(I.aggregate_activity_instances(ev), "act_inst_id_") == [("a1",), ("a9",)]
+
+
+def test_row_filter_leaves_activity_attributes(spark):
+    spec = SPEC.with_(level="activity", query="source_ = 'variableUpdate'")
+    got = {r["act_inst_id_"]: r for r in J.activity_table(small_log(spark), spec).collect()}
+    assert (got["a1"]["activity_id_"], got["a1"]["start_time_"], got["a1"]["end_time_"]) == ("register", 1100, 1200)
+    assert set(J.activity_table(small_log(spark), spec.with_(query="act_inst_id_ = 'a2'")).select("act_inst_id_").collect()) == {("a2",)}
+
+
+def test_revisions_are_ints(spark):
+    types = dict(J.process_table(small_log(spark), SPEC).dtypes)
+    assert {t for n, t in types.items() if n.endswith("_rev")} == {"int"}

@@ -149,3 +149,32 @@ def test_merged_logs_keep_all_rows_and_columns(spark, sf001):
     assert set(merged.columns) == {*first.columns, *second.columns} and {t for _, t in merged.dtypes} == {"string"}
     wanted = first.unionByName(second, allowMissingColumns=True).select(*merged.columns)
     assert merged.exceptAll(wanted).isEmpty() and wanted.exceptAll(merged).isEmpty()
+
+
+def test_written_logs_keep_every_event_kind(spark):
+    """Empty kinds and ones that look like numbers come back as they were; filters on the kind read its partition alone."""
+    kinds = ["", "007", "7", None, "variableUpdate"]
+    ev = spark.createDataFrame([(str(i), k) for i, k in enumerate(kinds)], "proc_inst_id_ string, source_ string")
+    path = work_folder(spark, "kinds")
+    K.write_event_log(ev, path)
+    back = K.read_event_log(spark, path)
+    assert rows(back, "proc_inst_id_", "source_") == rows(ev)
+    plan = back.where("source_ = 'variableUpdate'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
+    digits = work_folder(spark, "digits")
+    K.write_event_log(ev.where("source_ LIKE '%7'"), digits)
+    assert rows(K.read_event_log(spark, digits), "source_") == [("007",), ("7",)]
+
+
+def test_snapshots_with_newlines_keep_their_rows(spark):
+    df = spark.createDataFrame([("a\nb", 'say "x"'), ("c", None)], "x string, y string")
+    path = work_folder(spark, "snapshot-lines")
+    K.write_snapshot(df, path, 1, "lines")
+    assert rows(K.read_snapshot(spark, path, 1, "lines")) == rows(df)
+
+
+def test_state_is_in_order_of_batches_not_of_clocks(spark):
+    data = [("i", "old", 900, "q", 1), ("i", "new", 100, "q", 2)]  # written after a restart on a machine whose clock is behind
+    path = work_folder(spark, "clocks")
+    spark.createDataFrame(data, "proc_inst_id_ string, state_ string, state_written long, ingest_query string, state_batch int").write.parquet(path)
+    assert rows(T.current_rows(spark, path, ["proc_inst_id_"])) == [("i", "new")]

@@ -13,7 +13,7 @@ from test_messages_streams import messages
 NUMBERS = ["12345678.9", "1.50", "1e3", "-0.12345678901234567890", "7", "-12", "1E-7"]
 NOT_JSON = ["{'processInstanceId': 'i'}", '{"processInstanceId": "i", "doubleValue": NaN}', '{"processInstanceId": "i"} x',
             '{"processInstanceId": "i"},{"processInstanceId": "i"}', '{"processInstanceId": "i"}] [', "] [", "3", "", None,
-            '{"processInstanceId": "i", "doubleValue": 01.5}']
+            '{"processInstanceId": "i", "doubleValue": 01.5}', '{"processInstanceId": "i"},{}]', '{"processInstanceId": "i"},0]', '{"processInstanceId": "i"}]']
 
 
 def test_messages_keep_numbers_as_written(spark):

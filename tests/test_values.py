@@ -57,7 +57,8 @@ def test_timestamps_mean_utc_in_any_session_zone(spark):
 def test_typed_values(spark):
     assert one(spark, lambda c: typed_value(c, "boolean"), "1") is True
     assert one(spark, lambda c: typed_value(c, "boolean"), "false") is False
-    assert one(spark, lambda c: typed_value(c, "boolean"), "yes") is None
+    assert one(spark, lambda c: typed_value(c, "boolean"), "Yes") is True and one(spark, lambda c: typed_value(c, "boolean"), "N") is False
+    assert one(spark, lambda c: typed_value(c, "boolean"), "ja") is None
     assert one(spark, lambda c: typed_value(c, "long"), "-7.9") == -7
     assert one(spark, lambda c: typed_value(c, "integer"), "99999999999") is None
     assert one(spark, lambda c: typed_value(c, "double"), "n/a") is None
@@ -76,11 +77,13 @@ def test_json_fields(spark):
     assert {f["key"] for f in got[6]} == {"name", "Name"}
 
 
-def test_flatten_json_names_case_clashes_apart(spark):
+def test_flatten_json_keys_of_other_case_share_a_column(spark):
     df = spark.createDataFrame([('{"name": "a", "Name": "b"}',)], "p string")
     out = X.flatten_json(df, [("p", "Name"), ("p", "name")])
-    assert out.columns == ["p", "p_Name_2", "p_name"]
-    assert out.collect()[0][1:] == ("b", "a")
+    assert out.columns == ["p", "p_name"] and out.collect()[0]["p_name"] == "a"
+    # A reader finds the column under either spelling, whichever the data holds.
+    other = spark.createDataFrame([('{"Name": "b"}',)], "p string")
+    assert X.flatten_json(other, [("p", "Name")]).select("p_name").collect()[0][0] == "b"
     assert X.flatten_json(df, [("p", "name")]).collect()[0]["p_name"] == "a"
 
 
