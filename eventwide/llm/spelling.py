@@ -80,23 +80,23 @@ def _words(batch: pa.RecordBatch, damaged: int) -> pa.Array:
     return pa.concat_arrays([whole, pa.array(cut, pa.large_string())])
 
 
-def word_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", damaged: int = DAMAGED) -> DataFrame:
-    """(word, n) of all words with at least MIN_LETTERS letters, summed in each task before the shuffle."""
+def word_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", damaged: int = DAMAGED, most: int = HELD) -> DataFrame:
+    """(word, n) of all words with at least MIN_LETTERS letters, summed in each task over `most` rows or so before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in (s for b in batches for s in slices(b)):
             found = _words(batch, damaged).value_counts()
-            held.append(pa.table({"word": found.field("values"), "n": found.field("counts")}))
-            if sum(map(len, held)) > HELD:
+            held.append(pa.table({"word": found.field("values").cast(pa.string()), "n": found.field("counts")}))
+            if sum(map(len, held)) > most:
                 held = [summed(held)]
-                if len(held[0]) > HELD // 2:
+                if len(held[0]) > most // 2:
                     yield from held.pop().to_batches()
         if held:
             yield from summed(held).to_batches()
 
     def summed(held: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(held).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).cast(pa.schema([("word", pa.string()), ("n", pa.int64())]))
+        return pa.concat_tables(held).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

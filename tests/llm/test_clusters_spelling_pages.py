@@ -14,7 +14,7 @@ from eventwide.llm import spelling
 from eventwide.llm.clusters import cluster_vectors
 from eventwide.llm.pages import content_model, main_texts
 from eventwide.llm.queries import page_texts, spelling_forms, vector_clusters
-from eventwide.llm.spelling import spelling_variants
+from eventwide.llm.spelling import spelling_variants, word_counts
 
 
 def plain_clusters(rows, clusters=16, rounds=3):
@@ -92,6 +92,7 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, block):
     table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' AS word", "0 AS n")
     found = {tuple(r) for r in spelling_variants(table, damaged=13).collect()}
     assert found == plain_variants(docs, 13)
+    assert sorted(word_counts(table.repartition(2), damaged=13, most=9).collect()) == sorted(word_counts(table, damaged=13).collect())
     assert any(form and root != form for _, form, root, *_ in found)
     assert spelling_variants(table.limit(0)).collect() == []
     alone = spark.createDataFrame([(1, "abcdef abcxyz " * 3)], "doc_id long, text string")  # they share a half, but aren't near
