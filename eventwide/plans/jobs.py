@@ -66,9 +66,9 @@ def with_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def attribute_columns(events: DataFrame, level: str = "process") -> list[str]:
     """Pass-through columns: everything that is not a key, slot or ordering column."""
-    skip = set(S.NOT_ATTRIBUTES) | {S.STATE, S.DURATION, S.ACTIVITY}
+    skip = set(S.NOT_ATTRIBUTES) | {S.STATE, S.DURATION}
     if level == "activity":
-        skip |= {S.START, S.END, S.ACTIVITY_ID, "activity_type_"}
+        skip |= {S.ACTIVITY, S.START, S.END, S.ACTIVITY_ID, "activity_type_"}
     return [n for n in events.columns if n not in skip]
 
 

@@ -456,7 +456,7 @@ DATE_FORMATS = {
 }
 
 
-def _parsed_text(value: str, fmt: str) -> str:
+def parsed_text(value: str, fmt: str) -> str:
     """Timestamp of the longest leading part of ``value`` matching the row's ``fmt`` (a known pattern)."""
     cases = " ".join(
         f"WHEN {fmt} = '{name}' THEN try_strptime(nullif(regexp_extract({value}, '^({rx})', 1), ''), '{py}')"
@@ -475,14 +475,14 @@ typed AS (
 PARSE_DATE_VARIABLES = _TYPED_LATEST + f"""
 SELECT proc_inst_id_, name_, value,
   CASE WHEN is_epoch THEN DATE '1970-01-01' + TRY_CAST(floor(TRY_CAST(value AS BIGINT) / 86400000.0) AS INTEGER)
-       ELSE CAST({_parsed_text('value', 'parse_format')} AS DATE) END AS value_date
+       ELSE CAST({parsed_text('value', 'parse_format')} AS DATE) END AS value_date
 FROM typed WHERE variable_type = 'date'"""
 
 PARSE_TIMESTAMP_VARIABLES = _TYPED_LATEST + f"""
 SELECT proc_inst_id_, name_, value,
   CASE WHEN is_epoch THEN TIMESTAMP '1970-01-01' + to_seconds(CAST(trunc(TRY_CAST(value AS HUGEINT) / 1000) AS BIGINT))
        WHEN parse_format IS NULL THEN NULL
-       ELSE {_parsed_text('value', 'parse_format')} END AS value_ts
+       ELSE {parsed_text('value', 'parse_format')} END AS value_ts
 FROM typed WHERE variable_type = 'timestamp'"""
 
 _CAST = _TYPED_LATEST.replace("s.variable_type,", """CASE WHEN s.variable_type = 'float' THEN 'double'
@@ -499,11 +499,11 @@ casted AS (
     CASE WHEN variable_type = 'double' THEN TRY_CAST(value AS DOUBLE) END AS as_double,
     CASE WHEN variable_type = 'date' THEN
       CASE WHEN is_epoch THEN DATE '1970-01-01' + TRY_CAST(floor(TRY_CAST(value AS BIGINT) / 86400000.0) AS INTEGER)
-           ELSE CAST({_parsed_text('value', 'parse_format')} AS DATE) END END AS as_date,
+           ELSE CAST({parsed_text('value', 'parse_format')} AS DATE) END END AS as_date,
     CASE WHEN variable_type = 'timestamp' THEN
       CASE WHEN is_epoch THEN TIMESTAMP '1970-01-01' + to_seconds(CAST(trunc(TRY_CAST(value AS HUGEINT) / 1000) AS BIGINT))
            WHEN parse_format IS NULL THEN NULL
-           ELSE {_parsed_text('value', 'parse_format')} END END AS as_timestamp,
+           ELSE {parsed_text('value', 'parse_format')} END END AS as_timestamp,
     CASE WHEN variable_type = 'string' THEN value END AS as_text
   FROM typed
 )"""
@@ -554,6 +554,45 @@ SELECT proc_inst_id_,
   CAST(max(greatest({num('timestamp_')}, {num('start_time_')}, {num('end_time_')})) AS BIGINT) AS last_event_ms
 FROM event_log WHERE {NON_BLANK} GROUP BY proc_inst_id_"""
 
+LOG_PROCESS_TABLE_SCHEMA = """
+WITH attributes AS (
+  SELECT column_name AS name, CASE WHEN c.hash_column THEN 'string' ELSE coalesce(c.column_type, 'string') END AS kind
+  FROM (DESCRIBE event_log) LEFT JOIN column_settings c USING (column_name)
+  WHERE column_name NOT IN ('name_', 'var_type_', 'rev_', 'long_', 'double_', 'text_', 'text2_', 'timestamp_', 'sequence_counter_', 'variable_instance_id_', 'source_')
+    AND (column_name IN ('proc_inst_id_', 'state_') OR coalesce(c.use_column, TRUE))
+),
+names AS (
+  SELECT DISTINCT coalesce(m.new_name, e.name_) AS name
+  FROM event_log e LEFT JOIN name_map m ON e.name_ = m.old_name AND m.old_name <> '' AND m.new_name <> ''
+  WHERE source_ = 'variableUpdate' AND name_ <> 'null' AND NOT starts_with(name_, '_CORRELATION_ID_')
+    AND proc_inst_id_ IS NOT NULL AND proc_inst_id_ NOT IN ('', 'null')
+    AND name_ NOT IN (SELECT variable_name FROM var_settings WHERE NOT use_variable)
+),
+variables AS (
+  SELECT n.name, coalesce(s.variable_type, 'string') AS kind FROM names n LEFT JOIN var_settings s ON s.variable_name = n.name
+),
+fields AS (
+  SELECT v.name || '_' || k AS name FROM variables v, unnest(['name', 'age', 'score', 'vip', 'comment']) AS t(k) WHERE v.kind = 'json'
+),
+typed AS (
+  SELECT * FROM attributes
+  UNION ALL SELECT * FROM variables
+  UNION ALL SELECT name || '_rev', 'integer' FROM variables
+  UNION ALL SELECT f.name, coalesce(s.variable_type, 'string') FROM fields f LEFT JOIN var_settings s ON s.variable_name = f.name
+)
+SELECT replace(name, ' ', '_') AS column_name,
+  CASE kind WHEN 'integer' THEN 'int' WHEN 'long' THEN 'bigint' WHEN 'double' THEN 'double' WHEN 'float' THEN 'double'
+            WHEN 'boolean' THEN 'boolean' WHEN 'date' THEN 'date' WHEN 'timestamp' THEN 'timestamp' ELSE 'string' END AS type
+FROM typed WHERE name NOT IN (SELECT variable_name FROM var_settings WHERE NOT use_variable)"""
+
+ORDERED_ACTIVITY_INSTANCES = f"""
+SELECT row_number() OVER (ORDER BY start_time_ NULLS FIRST, proc_inst_id_, act_inst_id_) AS position, *
+FROM ({AGGREGATE_ACTIVITY_INSTANCES})"""
+
+REPLAY_TOPIC_ARCHIVE = """
+SELECT topic, partition_no, count(*) AS n_messages, CAST(sum(strlen(value)) AS BIGINT) AS value_bytes, max(msg_offset) + 1 AS next_offset
+FROM (SELECT DISTINCT topic, partition_no, msg_offset, value FROM messages) GROUP BY topic, partition_no"""
+
 ORACLE_SQL: dict[str, str] = {
     "drop_blank_instances": DROP_BLANK_INSTANCES,
     "remove_configured_columns": REMOVE_CONFIGURED_COLUMNS,
@@ -571,6 +610,8 @@ ORACLE_SQL: dict[str, str] = {
     "variable_type_conflicts": VARIABLE_TYPE_CONFLICTS,
     "latest_process_variables": LATEST_PROCESS_VARIABLES,
     "latest_activity_variables": LATEST_ACTIVITY_VARIABLES,
+    "log_process_table_schema": LOG_PROCESS_TABLE_SCHEMA,
+    "ordered_activity_instances": ORDERED_ACTIVITY_INSTANCES,
     "pivot_process_variables": PIVOT_PROCESS_VARIABLES,
     "compact_event_log": COMPACT_EVENT_LOG,
     "instance_variable_snapshot": INSTANCE_VARIABLE_SNAPSHOT,
@@ -591,6 +632,7 @@ ORACLE_SQL: dict[str, str] = {
     "export_variable_snapshot": EXPORT_VARIABLE_SNAPSHOT,
     "write_result_json": AGGREGATE_PROCESS_INSTANCES,
     "write_result_csv": AGGREGATE_PROCESS_INSTANCES,
+    "replay_topic_archive": REPLAY_TOPIC_ARCHIVE,
     "undecodable_messages": UNDECODABLE_MESSAGES,
     "decode_topic_messages": DECODE_TOPIC_MESSAGES,
     "ingest_messages_batch": INGEST_MESSAGES_BATCH,

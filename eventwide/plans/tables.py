@@ -31,6 +31,7 @@ from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
 from eventwide.sources.history import join_history
+from eventwide.streaming import archive as A
 from eventwide.streaming import ingest as G
 from eventwide.streaming import state as T
 
@@ -41,6 +42,8 @@ APPROVAL_MARKER = "approve%"
 PIVOTED = ("claim_amount", "approved", "amount", "item_count", "batch_total")
 FILLED = ("claim_amount", "approved", "risk_score")
 PREVIEW_ROWS = 100
+#: Fields of the JSON variables that become columns of the process table.
+PROFILE_KEYS = ("name", "age", "score", "vip", "comment")
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -403,7 +406,10 @@ def _written(spark, df: DataFrame, name: str) -> DataFrame:
 
 
 def log_process_table(spark, tables):
-    return _written(spark, J.process_table(event_log(spark, tables), settings(spark, tables)), "process-table")
+    """The process table under the settings tables.  Its columns don't depend on which keys the JSON values hold."""
+    spec = settings(spark, tables)
+    spec = spec.with_(json_keys=tuple((v.name, key) for v in spec.variables if v.type == "json" for key in PROFILE_KEYS))
+    return _written(spark, J.process_table(event_log(spark, tables), spec), "process-table")
 
 
 def log_activity_table(spark, tables):
@@ -510,6 +516,15 @@ def ingest_messages_continuous(spark, tables):
     return G.read_ingested_log(spark, f"{target}/event_log", M.event_log_columns())
 
 
+def replay_topic_archive(spark, tables):
+    """Archive all messages, replay them as a stream, and report how far each partition was read."""
+    target = work_folder(spark, "replay")
+    A.archive_messages(table(spark, tables, "messages"), f"{target}/archive")
+    progress = A.partition_progress(A.read_archive_stream(spark, f"{target}/archive"))
+    T.start_state_stream(progress, f"{target}/progress", f"{target}/_checkpoint").awaitTermination()
+    return T.current_rows(spark, f"{target}/progress", A.PARTITION)
+
+
 def _log_stream(spark, tables):
     return T.read_log_stream(spark, tables, event_log(spark, tables).schema, "event_log.parquet")
 

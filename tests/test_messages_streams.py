@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
+from eventwide.streaming import archive as A
 from eventwide.streaming import ingest as G
 from eventwide.streaming import snapshot as U
 from eventwide.streaming import state as T
@@ -178,3 +179,24 @@ def test_state_is_in_order_of_batches_not_of_clocks(spark):
     path = work_folder(spark, "clocks")
     spark.createDataFrame(data, "proc_inst_id_ string, state_ string, state_written long, ingest_query string, state_batch int").write.parquet(path)
     assert rows(T.current_rows(spark, path, ["proc_inst_id_"])) == [("i", "new")]
+
+
+def test_archive_replays_from_each_partitions_offset(spark):
+    """Three arrivals and a run after each, a repeated arrival and an idle run: every message once, each run only what is new."""
+    made = [(t, p, 3 * i + p, None, None, f"é{i}") for t in ("a", "A") for p in (0, 1) for i in range(40)]
+    df = spark.createDataFrame(made, MSG_SCHEMA)
+    target, sizes = work_folder(spark, "replay-test"), []
+
+    def note(batch, _):
+        sizes.append(batch.count())
+        batch.write.mode("append").parquet(f"{target}/seen")
+
+    for until in (30, 30, 60, 200, 200):
+        A.archive_messages(df.where(F.col("msg_offset") < until), f"{target}/archive")
+        stream = A.read_archive_stream(spark, f"{target}/archive")
+        stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{target}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    want = [df.where(f"msg_offset >= {a} AND msg_offset < {b}").count() for a, b in ((0, 30), (30, 60), (60, 200))]
+    assert [n for n in sizes if n] == want
+    seen = spark.read.parquet(f"{target}/seen")
+    assert rows(seen) == rows(df)
+    assert {tuple(r) for r in A.partition_progress(seen).collect()} == {(t, p, 40, sum(len(f"é{i}".encode()) for i in range(40)), 118 + p) for t in ("a", "A") for p in (0, 1)}
