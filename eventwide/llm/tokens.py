@@ -68,11 +68,14 @@ class PieceCache:
         self.slots: dict[int, int] = {}
         self.ids, self.offsets = array("i"), array("q", [0])
 
-    def slots_of(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-        """The slot of each piece; pieces not seen before are encoded."""
+    def slots_of(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, exact: np.ndarray | None = None) -> np.ndarray:
+        """The slot of each piece; pieces not seen before are encoded. `exact` lists those whose case counts even with fold_case."""
         if len(self.slots) > REMEMBERED:
             self.clear()
-        coded = pa.array(span_hashes(texts, starts, ends, fold_case)).dictionary_encode()
+        found = span_hashes(texts, starts, ends, fold_case)
+        if exact is not None and len(exact):
+            found[exact] = span_hashes(texts, starts[exact], ends[exact])
+        coded = pa.array(found).dictionary_encode()
         codes, hashes = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         slots = np.fromiter((self.slots.get(h, -1) for h in hashes), np.int64, len(hashes))
         if len(new := np.flatnonzero(slots < 0)):
@@ -165,6 +168,12 @@ class TreeEncoder:
             size *= 2
 
 
+def may_hold(data: np.ndarray, starts: np.ndarray, names: list[str]) -> np.ndarray:
+    """The pieces that hold the first two bytes of any of the names, in order."""
+    found = [np.flatnonzero((data[:-1] == a) & (data[1:] == b)) for a, b in {tuple(n.encode()[:2]) for n in names if len(n) > 1}]
+    return np.unique(np.searchsorted(starts, np.concatenate([np.zeros(0, np.int64), *found]), "right") - 1)
+
+
 @cache
 def _word_encoder(path: str, leaf_chars: int) -> tuple[PieceCache, list[str]]:
     tree = TreeEncoder(path, leaf_chars)
@@ -193,7 +202,8 @@ def encode_texts(texts: DataFrame, path: str, key: str = "doc_id", text: str = "
             if len(marks := after_letters(found.data)):
                 marks = marks[~np.isin(marks, starts)]  # one that begins a text is the start of a word already
                 starts, ends = np.sort(np.append(starts, marks)), np.sort(np.append(ends, marks))
-            ids, offsets = cache_.flat(cache_.slots_of(found, starts, ends, fold_case=True))
+            special = may_hold(found.data, starts, list(cache_.encode.special))  # special tokens are told apart by case
+            ids, offsets = cache_.flat(cache_.slots_of(found, starts, ends, fold_case=True, exact=special))
             bounds = offsets[np.searchsorted(starts, found.offsets)]
             listed = list(map(tokens.__getitem__, ids.tolist()))
             decoded = [" ".join(listed[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
