@@ -8,7 +8,7 @@ with a probability of about 2**-60.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -25,21 +25,47 @@ WORD_PATTERN = r"[ \t-\r]+"  # what separates words, for Spark's split and regex
 _BYTE_VALUES = np.random.default_rng(20).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
-_BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
+#: Values that are hashed at once.
+BLOCK = 1 << 16
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 @cache
-def _powers(base: int, size: int) -> np.ndarray:
-    """base**0 ... base**(size - 1) modulo 2**64."""
-    out = np.full(size, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    """base**0 ... base**(BLOCK - 1) modulo 2**64."""
+    out = np.full(BLOCK, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _table(base: np.uint64, size: int) -> np.ndarray:
-    return _powers(int(base), 1 << max(21, int(size).bit_length()))[:size]
+def _power(base: int, exponents: np.ndarray) -> np.ndarray:
+    """base ** exponents modulo 2**64, from two small tables."""
+    low = _powers(base)[exponents % BLOCK]
+    if not len(exponents) or exponents[-1] < BLOCK:  # they ascend
+        return low
+    return low * _powers(pow(base, BLOCK, 1 << 64))[exponents // BLOCK]
+
+
+def _sums(size: int, values: Callable[[int, int], np.ndarray], bounds: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
+    """For each ascending array of positions, the sum of value * base ** place before each position.
+
+    The `size` values are read block by block, so the memory doesn't grow with them.
+    """
+    out, total = [np.zeros(len(b), np.uint64) for b in bounds], np.zeros(1, np.uint64)
+    for a in range(0, size, BLOCK):
+        z = min(size, a + BLOCK)
+        sums = np.empty(z - a + 1, np.uint64)
+        sums[0] = 0
+        np.cumsum(values(a, z) * _powers(_BASE)[: z - a], out=sums[1:])
+        sums *= _power(_BASE, np.array([a]))
+        sums += total
+        for found, at in zip(out, bounds, strict=True):
+            i, j = np.searchsorted(at, [a, z + (z == size)])
+            found[i:j] = sums[at[i:j] - a]
+        total = sums[-1:]
+    return iter(out)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -97,20 +123,18 @@ def words_of(texts: Texts, inside: np.ndarray | None = None) -> Words:
 
 
 def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A hash of each byte span; fold_case reads A-Z as a-z."""
+    """A hash of each byte span, in order; fold_case reads A-Z as a-z."""
     values = _BYTE_VALUES[_FOLD] if fold_case else _BYTE_VALUES
-    sums = np.zeros(len(texts.data) + 1, np.uint64)
-    np.cumsum(values[texts.data] * _table(_BASE, len(texts.data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _table(_INVERSE, len(texts.data) + 1)[starts])
+    before, after = _sums(len(texts.data), lambda a, z: values[texts.data[a:z]], (starts, ends))
+    return mix((after - before) * _power(_INVERSE, starts))
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run of `size` words within one text: the index of its first word, and the hash."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))  # words from here to the text's end
     at = np.flatnonzero(left >= size)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _table(_BASE, len(hashes)), out=sums[1:])
-    return at, mix((sums[at + size] - sums[at]) * _table(_INVERSE, len(hashes) + 1)[at])
+    before, after = _sums(len(hashes), lambda a, z: hashes[a:z], (at, at + size))
+    return at, mix((after - before) * _power(_INVERSE, at))
 
 
 def counts_of(at: np.ndarray, first: np.ndarray) -> np.ndarray:
