@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventwide import schema as S
 from eventwide.functions.columns import has_instance, try_cast
 from eventwide.operators.events import c, dedupe_columns, tag_source
+from eventwide.sources.records import parsed_records, text_records
 
 
 # What the CSV parser reports for an unquoted empty field once "" no longer means NULL.
@@ -48,13 +49,15 @@ def read_history_csv(spark: SparkSession, path: str, delimiter: str = ";",
     of the export (times, duration, revision and the numeric slots) are
     cast, with failures giving NULL.  Rows with a blank instance id are
     dropped and every row is tagged as a variable update.
+
+    With ``multi_line``, quoted values may hold newlines.  Many tasks read one large file in either case.
     """
-    reader = (spark.read.option("header", True).option("sep", delimiter)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("multiLine", multi_line)
-              # An unquoted empty field is NULL; a quoted empty one ("") stays empty text.
-              .option("nullValue", NULL_MARK).option("emptyValue", ""))
-    raw = reader.csv(path)
+    # An unquoted empty field is NULL; a quoted empty one ("") stays empty text.
+    options = {"sep": delimiter, "escape": '"', "nullValue": NULL_MARK, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    raw = spark.read.options(header=True, **options).csv(path)
+    if multi_line:
+        raw = parsed_records(text_records(spark, path), raw.columns, options)
     header = _header(spark, path, delimiter)
     df = dedupe_columns(raw, header)
     types = S.HISTORY_EXPORT_TYPES if types is None else types
