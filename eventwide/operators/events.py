@@ -254,15 +254,6 @@ def select_prediction_columns(df: DataFrame, names: Iterable[str] | None) -> Dat
     return df.select(*[c(n) for n in names]) if names else df
 
 
-def union_events(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL by column name, padding missing columns with NULL text."""
-    out = None
-    for d in dfs:
-        d = stringify_columns(d)
-        out = d if out is None else out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def blank_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn empty strings into NULL in the given text columns (all text columns by default)."""
     text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}

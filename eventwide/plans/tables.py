@@ -480,8 +480,8 @@ def ingest_messages_batch(spark, tables):
     """Decode all messages, append them to a new event log partitioned by kind, and read it back."""
     msgs = table(spark, tables, "messages")
     target = work_folder(spark, "ingest-batch")
-    J.ingest_events(msgs, f"{target}/event_log", f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/event_log").select(*M.event_log_columns())
+    J.ingest_events(msgs, f"{target}/event_log")
+    return K.read_event_log(spark, f"{target}/event_log").select(*M.event_log_columns())
 
 
 def merge_event_logs(spark, tables):
@@ -500,15 +500,13 @@ def _message_stream(spark, tables):
 
 def ingest_messages_available_now(spark, tables):
     target = work_folder(spark, "ingest-now")
-    G.drain_stream(_message_stream(spark, tables), f"{target}/event_log", f"{target}/_checkpoint",
-                   f"{target}/quarantine")
+    G.drain_stream(_message_stream(spark, tables), f"{target}/event_log", f"{target}/_checkpoint")
     return G.read_ingested_log(spark, f"{target}/event_log", M.event_log_columns())
 
 
 def ingest_messages_continuous(spark, tables):
     target = work_folder(spark, "ingest-continuous")
-    q = G.ingest_continuously(_message_stream(spark, tables), f"{target}/event_log", f"{target}/_checkpoint",
-                              f"{target}/quarantine")
+    q = G.ingest_continuously(_message_stream(spark, tables), f"{target}/event_log", f"{target}/_checkpoint")
     try:
         q.processAllAvailable()
     finally:

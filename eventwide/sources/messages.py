@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventwide import schema as S
-from eventwide.functions.columns import blank_instance, has_instance, is_long, try_cast
+from eventwide.functions.columns import blank_instance, is_long, try_cast
 from eventwide.functions.jsonfields import END_MARK, STRICT, in_array, quote_decimals
 from eventwide.operators.events import normalized_name
 
 RAW = "_raw"
 AS_WRITTEN = "_as_written"
+#: The event kind of unusable messages in a stored log, and what is kept of them.
+UNUSABLE = "unusable"
+ABOUT_UNUSABLE = ("unusable_topic", "unusable_offset", "unusable_reason")
 
 
 def message_schema(topics: Iterable[str] = S.TOPICS) -> T.StructType:
@@ -72,48 +75,62 @@ def decode_topic_messages(messages: DataFrame) -> DataFrame:
         "state", "activityInstanceId", "eventType")
 
 
-def undecodable_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
-                         decoded: DataFrame | None = None) -> DataFrame:
-    """Quarantine report: messages the ingest leaves out, with the reason.
+def _reason() -> Column:
+    """Why a decoded message is of no use: ``invalid_json`` for text that is not a JSON object; ``blank_instance``
+    when ``processInstanceId`` is missing, JSON null, empty or ``null``; else NULL."""
+    return (F.when(~F.col("_valid"), F.lit("invalid_json"))
+            .when(blank_instance("processInstanceId"), F.lit("blank_instance")))
 
-    ``invalid_json`` for text that is not a JSON object; ``blank_instance``
-    when ``processInstanceId`` is missing, JSON null, empty or ``null``.
-    ``decoded`` reuses an existing :func:`decode_messages` result.
+
+def undecodable_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS) -> DataFrame:
+    """Quarantine report: messages the ingest leaves out, with the reason."""
+    d = decode_messages(messages, topics).select("topic", "msg_offset", _reason().alias("reason"))
+    return d.where(F.col("reason").isNotNull())
+
+
+def sorted_messages(messages: DataFrame, topics: Iterable[str] = S.TOPICS) -> DataFrame:
+    """Event-log rows and unusable messages as one table, so that a single write stores both.
+
+    Unusable ones are of the kind :data:`UNUSABLE`, with their topic, offset and reason in columns of
+    their own (:data:`ABOUT_UNUSABLE`) and nothing else.  :func:`log_rows` and :func:`unusable_rows` tell them apart.
     """
-    d = decoded if decoded is not None else decode_messages(messages, topics)
-    reason = (F.when(~F.col("_valid"), F.lit("invalid_json"))
-              .when(blank_instance("processInstanceId"), F.lit("blank_instance")))
-    return (d.select("topic", "msg_offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    topics = tuple(topics)
+    bad = F.col("_reason").isNotNull()
+    d = decode_messages(messages, topics).withColumn("_reason", _reason()).where(F.col("topic").isin(*topics) | bad)
+    about = [F.when(bad, F.col(n)).alias(out) for n, out in zip(("topic", "msg_offset", "_reason"), ABOUT_UNUSABLE, strict=True)]
+    return d.select(*[F.when(~bad, F.col(f)).alias(n) for n, f in _log_fields(topics).items()], *about,
+                    F.when(bad, F.lit(UNUSABLE)).otherwise(F.col("topic")).alias(S.SOURCE))
+
+
+def log_rows(stored: DataFrame) -> DataFrame:
+    """The event-log rows of a stored log, without its unusable messages."""
+    usable = stored.where(F.col(S.SOURCE).isNull() | (F.col(S.SOURCE) != UNUSABLE)) if ABOUT_UNUSABLE[0] in stored.columns else stored
+    return usable.drop(*ABOUT_UNUSABLE)
+
+
+def unusable_rows(stored: DataFrame) -> DataFrame:
+    """The quarantine of a stored log: topic, offset and reason of each unusable message."""
+    return stored.where(F.col(S.SOURCE) == UNUSABLE).select(*[F.col(n).alias(out) for n, out in zip(ABOUT_UNUSABLE, ("topic", "msg_offset", "reason"), strict=True)])
+
+
+def _log_fields(topics: Iterable[str]) -> dict[str, str]:
+    """The message field of each normalized event-log column, in order."""
+    names: dict[str, str] = {}
+    for f in S.all_topic_fields(tuple(topics)):
+        names.setdefault(normalized_name(f), f)
+    return names
 
 
 def event_log_columns(topics: Iterable[str] = S.TOPICS) -> list[str]:
     """Normalized event-log column names for the given topics, in order, ending with ``source_``."""
-    names: dict[str, None] = {}
-    for f in S.all_topic_fields(tuple(topics)):
-        names.setdefault(normalized_name(f), None)
-    return list(names) + [S.SOURCE]
+    return [*_log_fields(topics), S.SOURCE]
 
 
-def messages_to_event_log(messages: DataFrame, topics: Iterable[str] = S.TOPICS,
-                          decoded: DataFrame | None = None) -> DataFrame:
+def messages_to_event_log(messages: DataFrame, topics: Iterable[str] = S.TOPICS) -> DataFrame:
     """Normalized all-text event log rows from decodable messages.
 
     Field names become snake_case with the fixed aliases, ``source_`` is the
     topic, and rows without a usable instance id are dropped.  Redelivered
     copies stay separate rows; deduplication is the reader's choice.
-    ``decoded`` reuses an existing :func:`decode_messages` result.
     """
-    topics = tuple(topics)
-    if decoded is None:
-        decoded = decode_messages(messages.where(F.col("topic").isin(*topics)), topics)
-    d = decoded.where(F.col("topic").isin(*topics) & F.col("_valid"))
-    cols, seen = [], set()
-    for f in S.all_topic_fields(topics):
-        n = normalized_name(f)
-        if n in seen:
-            continue
-        seen.add(n)
-        cols.append(F.col(f).alias(n))
-    out = d.select(*cols, F.col("topic").alias(S.SOURCE))
-    return out.where(has_instance())
+    return log_rows(sorted_messages(messages, topics))

@@ -5,7 +5,7 @@ Each micro-batch is decoded with the fixed topic schemas and written by
 partition overwrite.  A batch replayed after a failure therefore replaces
 its own output instead of adding to it, and the checkpoint makes a restart
 resume after the last committed batch: no message is lost or written twice.
-Messages that cannot be used go to a quarantine table beside the log.
+Messages that cannot be used go to a partition of their own in the same write.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventwide import schema as S
-from eventwide.sources.messages import decode_messages, messages_to_event_log, undecodable_messages
+from eventwide.sources.messages import log_rows, sorted_messages, unusable_rows
 from eventwide.streaming.compaction import BATCH, QUERY, read_compacted
 
 
@@ -67,23 +67,20 @@ def _write_batch(df: DataFrame, path: str, query: str, batch_id: int, partitions
      .partitionBy(*partitions, QUERY, BATCH).parquet(path))
 
 
-def ingest_batch_writer(log_path: str, quarantine_path: str | None, topics: Iterable[str] = S.TOPICS):
-    """The ``foreachBatch`` function that decodes one micro-batch and writes log and quarantine."""
+def ingest_batch_writer(log_path: str, topics: Iterable[str] = S.TOPICS):
+    """The ``foreachBatch`` function that decodes one micro-batch and writes log and quarantine at once.
+
+    Nothing is kept in between, so a lost executor costs only its own tasks.
+    """
     topics = tuple(topics)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, topics).persist()
-        try:
-            _write_batch(messages_to_event_log(batch, topics, decoded=decoded), log_path, query_id(batch), batch_id, [S.SOURCE])
-            if quarantine_path:
-                _write_batch(undecodable_messages(batch, topics, decoded=decoded), quarantine_path, query_id(batch), batch_id, [])
-        finally:
-            decoded.unpersist()
+        _write_batch(sorted_messages(batch, topics), log_path, query_id(batch), batch_id, [S.SOURCE])
 
     return write
 
 
-def start_ingest(messages: DataFrame, log_path: str, checkpoint: str, quarantine_path: str | None = None,
+def start_ingest(messages: DataFrame, log_path: str, checkpoint: str,
                  topics: Iterable[str] = S.TOPICS, available_now: bool = True,
                  interval: str = "5 seconds") -> StreamingQuery:
     """Start ingesting a message stream into the event log.
@@ -92,29 +89,32 @@ def start_ingest(messages: DataFrame, log_path: str, checkpoint: str, quarantine
     later reads only new input); otherwise a micro-batch runs every
     ``interval`` until stopped.
     """
-    w = (messages.writeStream.foreachBatch(ingest_batch_writer(log_path, quarantine_path, topics))
+    w = (messages.writeStream.foreachBatch(ingest_batch_writer(log_path, topics))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
-def drain_stream(messages: DataFrame, log_path: str, checkpoint: str, quarantine_path: str | None = None,
-                 topics: Iterable[str] = S.TOPICS) -> None:
+def drain_stream(messages: DataFrame, log_path: str, checkpoint: str, topics: Iterable[str] = S.TOPICS) -> None:
     """Batch mode: process all available messages, then return."""
-    start_ingest(messages, log_path, checkpoint, quarantine_path, topics, available_now=True).awaitTermination()
+    start_ingest(messages, log_path, checkpoint, topics, available_now=True).awaitTermination()
 
 
-def ingest_continuously(messages: DataFrame, log_path: str, checkpoint: str,
-                        quarantine_path: str | None = None, topics: Iterable[str] = S.TOPICS,
+def ingest_continuously(messages: DataFrame, log_path: str, checkpoint: str, topics: Iterable[str] = S.TOPICS,
                         interval: str = "5 seconds") -> StreamingQuery:
     """Poll every ``interval`` until stopped, committing each micro-batch."""
-    return start_ingest(messages, log_path, checkpoint, quarantine_path, topics, available_now=False,
+    return start_ingest(messages, log_path, checkpoint, topics, available_now=False,
                         interval=interval)
 
 
 def read_ingested_log(spark: SparkSession, log_path: str, columns: Iterable[str] | None = None) -> DataFrame:
     """The event log written by a stream ingest, without the bookkeeping columns."""
-    df = read_compacted(spark, log_path)
+    df = log_rows(read_compacted(spark, log_path))
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def read_quarantine(spark: SparkSession, log_path: str) -> DataFrame:
+    """Topic, offset and reason of the messages that a stream ingest could not use."""
+    return unusable_rows(read_compacted(spark, log_path))

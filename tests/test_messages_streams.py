@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from eventwide.plans import jobs as J
 from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
@@ -69,18 +70,18 @@ def test_available_now_ingest_matches_batch_and_restarts_without_repeats(spark):
     src = f"{folder}/in"
     messages(spark, SAMPLE[:4]).write.parquet(src)
     log_path, ckpt = f"{folder}/log", f"{folder}/ckpt"
-    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt)
     first = rows(G.read_ingested_log(spark, log_path, M.event_log_columns()))
     assert first == rows(M.messages_to_event_log(spark.read.parquet(src)))
     # A second run with nothing new adds nothing.
-    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt)
     assert rows(G.read_ingested_log(spark, log_path, M.event_log_columns())) == first
     # New messages arrive: only they are added.
     messages(spark, SAMPLE).where("msg_offset >= 4").write.mode("append").parquet(src)
-    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt, f"{folder}/quarantine")
+    G.drain_stream(G.read_message_files(spark, src), log_path, ckpt)
     everything = rows(M.messages_to_event_log(spark.read.parquet(src)))
     assert rows(G.read_ingested_log(spark, log_path, M.event_log_columns())) == everything
-    quarantined = spark.read.parquet(f"{folder}/quarantine").select("msg_offset", "reason")
+    quarantined = G.read_quarantine(spark, log_path).select("msg_offset", "reason")
     assert rows(quarantined) == rows(M.undecodable_messages(spark.read.parquet(src)).select("msg_offset", "reason"))
 
 
@@ -200,3 +201,23 @@ def test_archive_replays_from_each_partitions_offset(spark):
     seen = spark.read.parquet(f"{target}/seen")
     assert rows(seen) == rows(df)
     assert {tuple(r) for r in A.partition_progress(seen).collect()} == {(t, p, 40, sum(len(f"é{i}".encode()) for i in range(40)), 118 + p) for t in ("a", "A") for p in (0, 1)}
+
+
+def test_batch_ingest_counts_what_it_writes(spark):
+    path, given = work_folder(spark, "counted"), messages(spark, SAMPLE)
+    counts = J.ingest_events(given, path)
+    log, unusable = M.messages_to_event_log(given), M.undecodable_messages(given)
+    assert counts == {"n_rows": log.count(), "n_unusable": unusable.count(), "n_process_instances": log.select("proc_inst_id_").distinct().count()}
+    assert rows(K.read_event_log(spark, path).select(*log.columns)) == rows(log)
+    assert rows(M.unusable_rows(K.read_stored_log(spark, path))) == rows(unusable)
+
+
+def test_continuous_ingest_resumes_after_a_stop(spark):
+    folder = work_folder(spark, "stopped")
+    for part in (SAMPLE[:3], SAMPLE[3:]):
+        messages(spark, part).write.mode("append").parquet(f"{folder}/in")
+        query = G.ingest_continuously(G.read_message_files(spark, f"{folder}/in"), f"{folder}/log", f"{folder}/ckpt", interval="1 second")
+        query.processAllAvailable()
+        query.stop()
+    want = M.messages_to_event_log(spark.read.parquet(f"{folder}/in"))
+    assert rows(G.read_ingested_log(spark, f"{folder}/log", want.columns)) == rows(want)
