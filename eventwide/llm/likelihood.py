@@ -21,9 +21,6 @@ FREQUENT = 1 << 18
 STREAMS, WINDOW, RATE, DAMPING = 256, 32, 0.1, 1e-6
 #: The network sees each training text once, in one of so many parts, and its weights are averaged after each part.
 PARTS = 3
-#: Small corpora are run through again until the network has seen about so many tokens, but not more often than REPEATS times,
-#: since it would learn them by heart.
-LEAST_TOKENS, REPEATS = 1_000_000, 4
 #: Tokens that a task trains on side by side, about, and weights in a row of those that tasks exchange.
 TRAIN_TOKENS, BLOCK = 1_000_000, 1024
 #: Tokens that are scored side by side, about.
@@ -45,6 +42,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-probability of the chosen output of each row; and e to the power of all outputs, and their sums."""
+    logits = h @ weights
+    logits += bias
+    np.minimum(logits, 80, out=logits)  # far beyond what states within -1 and 1 give, and still no overflow
+    picked = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    return picked - np.log(total), logits, total
+
+
 class GatedModel:
     """A gated recurrent unit with a softmax over word classes and one over the words of a class.
 
@@ -73,11 +81,8 @@ class GatedModel:
         """Natural logs of the probability of each id after its state h; with `gradients`, also those of the loss by h."""
         classes = len(self.members)
         rows, group = np.arange(len(ids)), np.where(ids < classes**2, ids // classes, ids - classes**2 + classes)
-        logits = h @ self.classes + self.class_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        share = np.exp(logits)
-        total = share.sum(axis=1)
-        out, back = logits[rows, group] - np.log(total), None
+        out, share, total = _softmax(h, self.classes, self.class_bias, rows, group)
+        back = None
         if gradients is not None:
             share /= total[:, None]
             share[rows, group] -= 1
@@ -87,16 +92,13 @@ class GatedModel:
         edges = np.searchsorted(group[order], np.arange(classes + 1))
         for c in np.flatnonzero(np.diff(edges)).tolist():
             at = order[edges[c] : edges[c + 1]]
-            logits = h[at] @ self.members[c] + self.member_bias[c]
-            logits -= logits.max(axis=1, keepdims=True)
-            share = np.exp(logits)
-            total = share.sum(axis=1)
-            rows, which = np.arange(len(at)), ids[at] % classes
-            out[at] += logits[rows, which] - np.log(total)
+            rows, which, own = np.arange(len(at)), ids[at] % classes, h[at]
+            found, share, total = _softmax(own, self.members[c], self.member_bias[c], rows, which)
+            out[at] += found
             if gradients is not None:
                 share /= total[:, None]
                 share[rows, which] -= 1
-                gradients["members"][c], gradients["member_bias"][c] = h[at].T @ share, share.sum(axis=0)
+                gradients["members"][c], gradients["member_bias"][c] = own.T @ share, share.sum(axis=0)
                 back[at] += share @ self.members[c].T
         return out, back
 
@@ -221,9 +223,11 @@ class Lexicon:
         """The count of each word, 0 where it isn't held, and its id."""
         if not len(self.words):
             return np.zeros(len(words), np.int64), np.full(len(words), self.last)
+        coded = pa.array(words).dictionary_encode()  # each distinct word is sought once
+        words, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         there = self.words[at] == words
-        return np.where(there, self.counts[at], 0), np.where(there, self.ids[at], self.last)
+        return np.where(there, self.counts[at], 0)[codes], np.where(there, self.ids[at], self.last)[codes]
 
     def id_counts(self) -> np.ndarray:
         counts = np.bincount(self.ids, self.counts, self.last + 1)
@@ -248,7 +252,6 @@ def trained_model(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> GatedModel:
     """
     spark, words = texts.sparkSession, lexicon.value
     model = GatedModel(words.id_counts(), words.classes)
-    repeats = min(REPEATS, -(-LEAST_TOKENS // max(1, words.tokens)))
     for part in range(PARTS if words.tokens else 0):
         start = spark.sparkContext.broadcast(model)
 
@@ -258,8 +261,7 @@ def trained_model(texts: DataFrame, lexicon: Broadcast[Lexicon]) -> GatedModel:
             held: list[np.ndarray] = []
 
             def fit() -> None:
-                for _ in range(repeats):
-                    own.fit(np.concatenate(held), seen)
+                own.fit(np.concatenate(held), seen)
                 held.clear()
 
             trained = False
