@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventwide import schema as S
@@ -337,18 +337,12 @@ def prediction_json_keys(rows: DataFrame, spec: Spec = Spec()) -> list[tuple[str
     return X.discover_json_keys(df, df.columns)
 
 
-def ingest_events(messages: DataFrame, path: str, topics: Sequence[str] = S.TOPICS) -> dict[str, int]:
+def ingest_events(messages: DataFrame, path: str, topics: Sequence[str] = S.TOPICS) -> None:
     """Broker messages → normalized event log appended at ``path``, with unusable ones in a partition of their own.
 
-    The messages are parsed and written once.  Returns counts taken during that write: ``n_rows`` added to the log,
-    ``n_unusable`` messages, and ``n_process_instances``, an estimate within about one percent.
+    The messages are parsed and written once.
     """
-    counts = Observation()
-    unusable = F.col(S.SOURCE) == M.UNUSABLE
-    write_event_log(M.sorted_messages(messages, topics).observe(
-        counts, F.count_if(~unusable).alias("n_rows"), F.count_if(unusable).alias("n_unusable"),
-        F.approx_count_distinct(S.INSTANCE, 0.01).alias("n_process_instances")), path)
-    return counts.get
+    write_event_log(M.sorted_messages(messages, topics), path)
 
 
 def profile_events(events: DataFrame) -> DataFrame:

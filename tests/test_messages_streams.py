@@ -203,11 +203,10 @@ def test_archive_replays_from_each_partitions_offset(spark):
     assert {tuple(r) for r in A.partition_progress(seen).collect()} == {(t, p, 40, sum(len(f"é{i}".encode()) for i in range(40)), 118 + p) for t in ("a", "A") for p in (0, 1)}
 
 
-def test_batch_ingest_counts_what_it_writes(spark):
-    path, given = work_folder(spark, "counted"), messages(spark, SAMPLE)
-    counts = J.ingest_events(given, path)
+def test_batch_ingest_stores_log_and_quarantine_at_once(spark):
+    path, given = work_folder(spark, "stored"), messages(spark, SAMPLE)
+    J.ingest_events(given, path)
     log, unusable = M.messages_to_event_log(given), M.undecodable_messages(given)
-    assert counts == {"n_rows": log.count(), "n_unusable": unusable.count(), "n_process_instances": log.select("proc_inst_id_").distinct().count()}
     assert rows(K.read_event_log(spark, path).select(*log.columns)) == rows(log)
     assert rows(M.unusable_rows(K.read_stored_log(spark, path))) == rows(unusable)
 
