@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import glob
 import json
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventwide.plans import jobs as J
+from eventwide.plans import tables
 from eventwide.session import work_folder
 from eventwide.sources import messages as M
 from eventwide.sources import sinks as K
@@ -145,8 +149,6 @@ def test_sinks_round_trip(spark):
 
 
 def test_merged_logs_keep_all_rows_and_columns(spark, sf001):
-    from eventwide.plans import tables
-
     merged, first, second = tables.merge_event_logs(spark, sf001), tables.table(spark, sf001, "event_log"), tables.ingest_messages_batch(spark, sf001)
     assert set(merged.columns) == {*first.columns, *second.columns} and {t for _, t in merged.dtypes} == {"string"}
     wanted = first.unionByName(second, allowMissingColumns=True).select(*merged.columns)
@@ -220,3 +222,25 @@ def test_continuous_ingest_resumes_after_a_stop(spark):
         query.stop()
     want = M.messages_to_event_log(spark.read.parquet(f"{folder}/in"))
     assert rows(G.read_ingested_log(spark, f"{folder}/log", want.columns)) == rows(want)
+
+
+def stored_tables(df, name, layout):
+    """A folder of tables with ``df`` as one file or as a folder of several, and another table beside it."""
+    folder = work_folder(df.sparkSession, "tables")
+    path = f"{folder}/{name}.parquet"
+    if layout == "folder":
+        df.repartition(3).write.parquet(path)
+    else:
+        df.coalesce(1).write.parquet(f"{folder}/_parts")
+        local = folder.removeprefix("file:")
+        [part] = glob.glob(f"{local}/_parts/*.parquet")
+        shutil.copy(part, f"{local}/{name}.parquet")
+    df.limit(1).write.parquet(f"{folder}/other_{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_available_now_ingest_of_a_table(spark, layout):
+    given = messages(spark, SAMPLE)
+    found = tables.ingest_messages_available_now(spark, stored_tables(given, "messages", layout))
+    assert rows(found) == rows(M.messages_to_event_log(given))
