@@ -244,3 +244,10 @@ def test_available_now_ingest_of_a_table(spark, layout):
     given = messages(spark, SAMPLE)
     found = tables.ingest_messages_available_now(spark, stored_tables(given, "messages", layout))
     assert rows(found) == rows(M.messages_to_event_log(given))
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_continuous_ingest_of_a_table(spark, layout):
+    given = messages(spark, SAMPLE)
+    found = tables.ingest_messages_continuous(spark, stored_tables(given, "messages", layout))
+    assert rows(found) == rows(M.messages_to_event_log(given))
