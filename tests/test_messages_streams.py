@@ -251,3 +251,12 @@ def test_continuous_ingest_of_a_table(spark, layout):
     given = messages(spark, SAMPLE)
     found = tables.ingest_messages_continuous(spark, stored_tables(given, "messages", layout))
     assert rows(found) == rows(M.messages_to_event_log(given))
+
+
+SMALL_LOG = (proc("i1", "ACTIVE", start=1), var("i1", "a", "x", ts=5), var("i1", "a", "y", ts=3), proc("i1", "COMPLETED", end=9), var("i2", "b", "z", ts=1))
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_instance_states_of_a_table(spark, layout):
+    found = tables.stream_instance_states(spark, stored_tables(log(spark, *SMALL_LOG), "event_log", layout))
+    assert rows(found) == [("i1", "COMPLETED", 4, 9), ("i2", "ACTIVE", 1, 1)]
