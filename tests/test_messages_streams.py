@@ -260,3 +260,10 @@ SMALL_LOG = (proc("i1", "ACTIVE", start=1), var("i1", "a", "x", ts=5), var("i1",
 def test_instance_states_of_a_table(spark, layout):
     found = tables.stream_instance_states(spark, stored_tables(log(spark, *SMALL_LOG), "event_log", layout))
     assert rows(found) == [("i1", "COMPLETED", 4, 9), ("i2", "ACTIVE", 1, 1)]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_latest_variables_of_a_table(spark, layout):
+    given = log(spark, *SMALL_LOG)
+    found = tables.stream_latest_variables(spark, stored_tables(given, "event_log", layout))
+    assert rows(found) == rows(V.latest_process_variables(given))
