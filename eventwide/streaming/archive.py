@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyarrow.dataset import ParquetFileFormat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -27,6 +28,8 @@ MESSAGE = "topic string, partition_no int, msg_offset bigint, broker_ts timestam
 COLUMNS = ["topic", "partition_no", "msg_offset", "broker_ts", "msg_key", "value"]
 ARROW = pa.schema([("topic", pa.string()), ("partition_no", pa.int32()), ("msg_offset", pa.int64()), ("broker_ts", pa.timestamp("us", "UTC")), ("msg_key", pa.string()), ("value", pa.string())])
 PARTITION = ["topic", "partition_no"]
+#: Messages decoded at a time, and bytes of a column read at a time.
+BATCH_ROWS, READ_BUFFER = 2_000, 1 << 20
 
 
 def archive_messages(messages: DataFrame, path: str) -> None:
@@ -88,9 +91,15 @@ class ArchiveReader(DataSourceStreamReader):
         return out
 
     def read(self, partition: Span) -> Iterator[pa.RecordBatch]:
+        """The span's messages in small batches, so that memory doesn't grow with the file."""
         store, path = _open(partition.file)
-        wanted = [("topic", "=", partition.topic), ("partition_no", "=", partition.partition_no), ("msg_offset", ">=", partition.start), ("msg_offset", "<", partition.end)]
-        yield from pq.read_table(path, columns=COLUMNS, filesystem=store, filters=wanted).cast(ARROW).to_batches(max_chunksize=10_000)
+        wanted = pq.filters_to_expression([("topic", "=", partition.topic), ("partition_no", "=", partition.partition_no),
+                                           ("msg_offset", ">=", partition.start), ("msg_offset", "<", partition.end)])
+        groups = [g.id for g in ParquetFileFormat().make_fragment(path, store).subset(wanted).row_groups]
+        with store.open_input_file(path) as source:
+            file = pq.ParquetFile(source, buffer_size=READ_BUFFER, pre_buffer=False)
+            for batch in file.iter_batches(BATCH_ROWS, row_groups=groups, columns=COLUMNS):
+                yield from pa.Table.from_batches([batch]).filter(wanted).select(COLUMNS).cast(ARROW).to_batches()
 
 
 class MessageArchive(DataSource):

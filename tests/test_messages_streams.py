@@ -5,6 +5,7 @@ import json
 import os
 import shutil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,3 +268,19 @@ def test_latest_variables_of_a_table(spark, layout):
     given = log(spark, *SMALL_LOG)
     found = tables.stream_latest_variables(spark, stored_tables(given, "event_log", layout))
     assert rows(found) == rows(V.latest_process_variables(given))
+
+
+def test_archives_are_read_in_small_batches(spark):
+    """A reader holds a few messages at a time, however many its file has."""
+    made = spark.range(30_000).selectExpr("'t' AS topic", "0 AS partition_no", "id AS msg_offset", "timestamp'2024-01-01' AS broker_ts",
+                                          "'' AS msg_key", "concat(id, repeat('x', 2000)) AS value")
+    path = work_folder(spark, "large-archive")
+    A.archive_messages(made.coalesce(1), path)
+    reader = A.ArchiveReader(path)
+    before, most, offsets = pa.total_allocated_bytes(), 0, []
+    for span in reader.partitions({"t": {"0": 10}}, reader.latestOffset()):
+        for batch in reader.read(span):
+            most = max(most, pa.total_allocated_bytes() - before)
+            offsets += batch["msg_offset"].to_pylist()
+    assert sorted(offsets) == list(range(10, 30_000))
+    assert most < 20_000_000  # the values have 60 MB
