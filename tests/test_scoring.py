@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventwide.plans.scoring import Feature, apply_model, request_features, saved_features, train_model, training_report
 from eventwide.plans.workflow import CLAIM_FEATURES, claims_table, score_requests
 from eventwide.session import work_folder
+from helpers import log, proc, var
 
 FEATURES = (Feature("total", "double", "Total"), Feature("kind", "string", "Kind"), Feature("ok", "boolean", "Ok"), Feature("day", "date", "Day"))
 
@@ -64,3 +65,20 @@ def test_claim_requests(spark, sf001):
     assert found.columns == ["request_id", *(f.name for f in CLAIM_FEATURES), "probability"]
     assert found.count() == spark.read.parquet(f"{sf001}/scoring_rows.parquet").count()
     assert found.where("probability IS NULL OR probability NOT BETWEEN 0 AND 1").isEmpty()
+
+
+def test_claims_are_chosen_after_their_events_are_reduced(spark):
+    """Only aggregated rows are sent by instance, so a long-running one doesn't fill a task with its events."""
+    events = log(spark, proc("c1", "ACTIVE", proc_def_key_="claim_intake"), proc("c1", "COMPLETED"), var("c1", "claim_amount", "12.5", "double", ts=1),
+                 var("c1", "status_note", "x", ts=2), var("c2", "status_note", "y"), proc("o1", "COMPLETED", proc_def_key_="order"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        table = claims_table(events)
+        plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert [tuple(r) for r in table.select("proc_inst_id_", "state_", "claim_total", "claim_type").collect()] == [("c1", "COMPLETED", 12.5, None)]
+    finally:
+        spark.conf.set(key, before)
+    sent = [child for line, child in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert sent and all("Aggregate" in child for child in sent), sent
