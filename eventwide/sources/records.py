history_export_rows: find records of several lines with two scans, not three

Symptom: Reading a history export scanned its text three times and ordered its lines again for every step that looks for values with newlines.
Evidence: 1,027,313 rows read for 246,612 rows of output; one scan and a shuffle of line numbers only found out where records begin that cross splits.
Fix: The number of value openings and closings before a line now says to which record it belongs, so one count per split is enough, and one window serves the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 361 s, shuffle 0.85 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.10 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 243 -> 386 MB; at 6 GB of input CPU 1637 -> 975 s, shuffle 5.12 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 18.61 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 420 -> 420 MB; with hot keys, at 1 GB of input CPU 447 -> 313 s, shuffle 0.86 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.10 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 277 -> 386 MB.

@@ -1,8 +1,9 @@
 """Splitting delimited files into records in parallel, even where quoted values hold newlines.
 
-A reader that starts in the middle of a file cannot tell whether it is inside a value.  The number of quotation marks before it can: it
-is odd there.  So each split counts its marks, a running sum over the splits of a file says how each begins, and only records of
-several lines are put together from their parts.
+A reader that starts in the middle of a file cannot tell whether it is inside a value.  The turns before it can: lines with an odd
+number of quotation marks, which open or close a value of several lines.  After an odd number of turns a value is open.  So each
+split counts its turns, a running sum over the splits of a file says how each begins, and only records of several lines are put
+together from their parts.
 """
 
 from __future__ import annotations
@@ -22,31 +23,30 @@ def text_records(spark: SparkSession, path: str) -> DataFrame:
 
     Every file begins with a header line.  Quotation marks within values are doubled.
     """
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("marks"))
-    # One row per split: the marks before it in its file.
-    splits = lines.groupBy(*SPLIT).agg(F.sum("marks").alias("marks"))
+        F.monotonically_increasing_id().alias("line"), (marks % 2).alias("turn"))
+    # One row per split: its turns, and those before it in its file.
+    splits = lines.groupBy(*SPLIT).agg(F.sum("turn").alias("turns"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = splits.select(*SPLIT, F.coalesce(F.sum("marks").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*SPLIT).orderBy("line")
-    inside = F.col("before") + F.coalesce(F.sum("marks").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = lines.join(before, SPLIT).withColumn("starts", inside % 2 == 0)
-    placed = placed.withColumn("start", F.last(F.when(F.col("starts"), F.col("line")), ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = F.col("starts") & (F.col("marks") % 2 == 0)
-    header = (F.col("block") == 0) & (F.col("line") == F.min("line").over(Window.partitionBy(*SPLIT)))
-    placed = placed.withColumns({"whole": whole, "header": header}).where(~F.col("header"))
-    # Lines at the head of a split may go on with a record of an earlier one: the last that began there.
-    parts = placed.where(~F.col("whole"))
-    opened = parts.groupBy(*SPLIT).agg(F.max("start").alias("opened"))
-    last = F.last(F.when(F.col("opened").isNotNull(), F.struct("block", "opened")), ignorenulls=True).over(earlier)
-    opened = opened.select(*SPLIT, last.alias("carried"))
-    begun = F.coalesce(F.when(F.col("start").isNotNull(), F.struct("block", F.col("start").alias("opened"))), F.col("carried"))
-    joined = (parts.join(opened, SPLIT).groupBy("file", begun.alias("begun"))
-              .agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
-              .select("file", "begun.block", F.array_join(F.transform("lines", lambda x: x["value"]), "\n").alias("record")))
-    records = placed.where("whole").select(*SPLIT, F.col("value").alias("record")).unionByName(joined)
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record != ''")
+    splits = splits.withColumn("earlier", F.coalesce(F.sum("turns").over(earlier), F.lit(0)))
+
+    def placed(splits: DataFrame) -> DataFrame:
+        """The splits' lines without headers; ``before`` counts the turns before a line in its file."""
+        within = Window.partitionBy(*SPLIT).orderBy("line")
+        turned = F.sum("turn").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("turn")
+        numbered = lines.join(splits, SPLIT).withColumns({"before": F.col("earlier") + turned, "number": F.row_number().over(within)})
+        return numbered.where("block > 0 OR number > 1")
+
+    whole = placed(splits).where("turn = 0 AND before % 2 = 0").select(*SPLIT, F.col("value").alias("record"))
+    # A record's first line has an even number of turns before it, its other lines one more.
+    parts = placed(splits.where("turns > 0 OR earlier % 2 = 1")).where("turn = 1 OR before % 2 = 1")
+    joined = (parts.groupBy("file", F.expr("before DIV 2").alias("begun"))
+              .agg(F.min("block").alias("block"), F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
+              .select(*SPLIT, F.array_join(F.transform("lines", lambda x: x["value"]), "\n").alias("record")))
+    filled = whole.unionByName(joined).where(~F.col("record").isin("", "\r"))
+    return filled.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 
 def parsed_records(records: DataFrame, names: list[str], options: Mapping[str, str]) -> DataFrame:

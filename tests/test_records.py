@@ -32,3 +32,36 @@ def test_one_file_is_split_within_values(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
     assert blocks > 50
     assert sorted((a, b or "", c or "") for a, b, c in got) == sorted(made)
+
+
+def export(spark, *texts: str) -> str:
+    """A folder with a file for each text."""
+    folder = work_folder(spark, "export").removeprefix("file:")
+    os.makedirs(folder)
+    for i, text in enumerate(texts):
+        with open(f"{folder}/{i}.csv", "w", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_odd_rows_of_an_export(spark):
+    """Blank ids go; repeated rows, headers among the rows and quoted empty values stay; a value never closed takes the rest of its file."""
+    head = "proc_inst_id_;text_\n"
+    folder = export(spark, "", head, head + "a;x\na;x\n;x\n\"\";x\nnull;x\n\n\r\n \n" + head + "b;\nc;\"\"\nd\ne;\"1\n\n2\"\n", head + "f;\"1\ng;2\n", head + "h;3")
+    got = read_history_csv(spark, folder, multi_line=True).select("proc_inst_id_", "text_").collect()
+    want = [("a", "x"), ("a", "x"), (" ", None), ("proc_inst_id_", "text_"), ("b", None), ("c", ""), ("d", None), ("e", "1\n\n2"), ("f", "1\ng;2"), ("h", "3")]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_large_exports_are_read_twice(spark):
+    """One scan counts what opens and closes values, one takes the lines."""
+    folder = export(spark, "proc_inst_id_;text_\na;1\nb;\"2\n3\"\n")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables are joined as large ones are
+    try:
+        table = read_history_csv(spark, folder, multi_line=True)
+        assert len(table.collect()) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    plan = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan text") == 2
