history_export_rows: parse each record of an export once

Symptom: Every record of a history export was parsed several times over.
Evidence: The condition that a row has an instance was moved below the parser, so the plan held the whole CSV parser again for each test in it. For 246,612 rows, the stage that parses took 10 CPU seconds, the next largest 3.
Fix: Records become rows through a generator, which conditions on their values stay above.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 361 s, shuffle 0.85 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.10 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 243 -> 386 MB; at 6 GB of input CPU 1637 -> 975 s, shuffle 5.12 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 18.61 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 420 -> 420 MB; with hot keys, at 1 GB of input CPU 447 -> 313 s, shuffle 0.86 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.10 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 277 -> 386 MB.

@@ -52,4 +52,5 @@ def text_records(spark: SparkSession, path: str) -> DataFrame:
 def parsed_records(records: DataFrame, names: list[str], options: Mapping[str, str]) -> DataFrame:
     """The records' values as text columns."""
     schema = ", ".join(f"{quote(n)} string" for n in names)
-    return records.select(F.from_csv("record", schema, dict(options)).alias("r")).select("r.*")
+    # As a generated row, a record is parsed once; filters on its values would each parse it again.
+    return records.select(F.inline(F.array(F.from_csv("record", schema, dict(options)))))

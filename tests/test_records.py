@@ -53,8 +53,8 @@ def test_odd_rows_of_an_export(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
-def test_large_exports_are_read_twice(spark):
-    """One scan counts what opens and closes values, one takes the lines."""
+def test_large_exports_are_read_twice_and_parsed_once(spark):
+    """One scan counts what opens and closes values, one takes the lines; rows without an instance are found without parsing again."""
     folder = export(spark, "proc_inst_id_;text_\na;1\nb;\"2\n3\"\n")
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables are joined as large ones are
@@ -65,3 +65,4 @@ def test_large_exports_are_read_twice(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     plan = table._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("FileScan text") == 2
+    assert plan.count("from_csv(") == 1
