replay_topic_archive: archive messages with one shuffle instead of two

Symptom: Archiving sent every message through two shuffles, one to drop copies and one to sort by offset, and read the first one twice.
Evidence: 144 MB of shuffle written and 216 MB read for 0.03 GB of messages; the plan held a hash exchange by offset right below a range exchange by offset.
Fix: Messages are dealt by ranges of offsets first. Copies share an offset, so they meet there and are dropped without a shuffle of their own. Offsets that are archived already are left out before it.
Effect: at 1 GB of input CPU 346 -> 371 s, shuffle 1.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 319 -> 352 MB; at 6 GB of input CPU 917 -> 834 s, shuffle 9.42 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 3.20 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 772 -> 487 MB; with hot keys, at 1 GB of input CPU 395 -> 401 s, shuffle 1.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 352 MB.

@@ -28,24 +28,32 @@ MESSAGE = "topic string, partition_no int, msg_offset bigint, broker_ts timestam
 COLUMNS = ["topic", "partition_no", "msg_offset", "broker_ts", "msg_key", "value"]
 ARROW = pa.schema([("topic", pa.string()), ("partition_no", pa.int32()), ("msg_offset", pa.int64()), ("broker_ts", pa.timestamp("us", "UTC")), ("msg_key", pa.string()), ("value", pa.string())])
 PARTITION = ["topic", "partition_no"]
+ORDER = [*PARTITION, "msg_offset"]
 #: Messages decoded at a time, and bytes of a column read at a time.
 BATCH_ROWS, READ_BUFFER = 2_000, 1 << 20
 
 
+def in_order(messages: DataFrame) -> DataFrame:
+    """One row for each offset, sorted; every task has a range of them.
+
+    Rows with one offset meet in one range, so dropping all but one of them takes no shuffle of its own.
+    """
+    return messages.repartitionByRange(*ORDER).dropDuplicates(ORDER).sortWithinPartitions(*ORDER)
+
+
 def archive_messages(messages: DataFrame, path: str) -> None:
     """Add messages beyond the last archived offset of their partition; rows with one offset are one message.
 
     The files of a run count once its index is written, which happens last.  A run that breaks off leaves nothing that readers see.
     """
     spark = messages.sparkSession
-    new = messages.select(*COLUMNS).dropDuplicates([*PARTITION, "msg_offset"])
+    new = messages.select(*COLUMNS)
     if path_exists(spark, f"{path}/index"):
         reached = spark.read.parquet(f"{path}/index").groupBy(*PARTITION).agg(F.max("last").alias("reached"))
         new = new.join(reached, PARTITION, "left").where("reached IS NULL OR msg_offset > reached").drop("reached")
-    order = [*PARTITION, "msg_offset"]
     files = f"{path}/messages/{uuid.uuid4()}"
-    new.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(files)
-    written = spark.read.parquet(files).select(*order, F.col("_metadata.file_path").alias("file"))
+    in_order(new).write.parquet(files)
+    written = spark.read.parquet(files).select(*ORDER, F.col("_metadata.file_path").alias("file"))
     index = written.groupBy("file", *PARTITION).agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
     index.coalesce(1).write.mode("append").parquet(f"{path}/index")
 

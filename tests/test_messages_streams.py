@@ -206,6 +206,24 @@ def test_archive_replays_from_each_partitions_offset(spark):
     assert {tuple(r) for r in A.partition_progress(seen).collect()} == {(t, p, 40, sum(len(f"é{i}".encode()) for i in range(40)), 118 + p) for t in ("a", "A") for p in (0, 1)}
 
 
+def test_archived_messages_are_shuffled_once(spark):
+    """Dropping copies and sorting need one shuffle together, and no other partitioning than by ranges of offsets."""
+    made = [("a", i % 2, i // 4, None, None, "x") for i in range(40)]
+    plan = A.in_order(spark.createDataFrame(made, MSG_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
+def test_archive_of_odd_messages(spark):
+    """Missing topics, partitions and offsets are keys like others; copies come once, in one run or several; runs may be empty."""
+    made = [("a", 0, 1, None, None, "x")] * 3 + [("a", 0, 2, None, "k", None), ("a", 0, None, None, None, "y"), (None, 0, 1, None, None, "z"), ("a", None, 1, None, None, "")] * 2
+    df, path = spark.createDataFrame(made, MSG_SCHEMA).repartition(3), work_folder(spark, "odd-archive")
+    for given in (df.limit(0), df.where("value = 'x'"), df.where("topic = 'a' AND partition_no = 0"), df.limit(0)):
+        A.archive_messages(given, path)
+    assert rows(spark.read.parquet(f"{path}/messages/*")) == rows(df.where("topic = 'a' AND partition_no = 0 AND msg_offset IS NOT NULL").distinct())
+    A.archive_messages(df, f"{path}-all")
+    assert rows(spark.read.parquet(f"{path}-all/messages/*")) == rows(df.distinct())
+
+
 def test_batch_ingest_stores_log_and_quarantine_at_once(spark):
     path, given = work_folder(spark, "stored"), messages(spark, SAMPLE)
     J.ingest_events(given, path)
